@@ -9,8 +9,6 @@ session's checkpoint folder and return the table as read back.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +32,7 @@ from featurelake.operators import (
     zero_fill,
 )
 from featurelake.plans import reports
+from featurelake.plans.reference_sql import reference_sql
 from featurelake.plans.jobs import build_gold, read_gold
 from featurelake.sources.io import write_table
 from featurelake.plans.lending import (
@@ -69,15 +68,6 @@ from featurelake.sources.io import date_between, read_table
 from featurelake.sources.schemas import FE_COLUMNS, GOLD_COLUMNS, SOURCE_TABLES
 from featurelake.sources.storage import fresh_location
 
-SQL_DIR = Path(__file__).with_name("sql")
-
-
-def reference_sql(name: str) -> str | None:
-    """DuckDB SQL stating what query ``name`` returns, if one is kept."""
-    path = SQL_DIR / f"{name}.sql"
-    return path.read_text() if path.exists() else None
-
-
 def load_sources(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The four raw exports, keyed attributes, financials, clickstream, loan_daily."""
     return {name: read_table(spark, f"{tables_dir}/{table}.parquet")
