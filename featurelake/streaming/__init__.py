@@ -1,0 +1,16 @@
+"""Incremental jobs: ledger roll-ups, clickstream landing, silver and gold upkeep."""
+
+from featurelake.streaming.clickstream import read_landed_clickstream, start_clickstream_landing
+from featurelake.streaming.ledger import (
+    read_first_loan,
+    read_rollup,
+    start_first_loan_stream,
+    start_rollup_stream,
+)
+from featurelake.streaming.sinks import read_sink, upsert_partitions
+
+__all__ = [
+    "read_first_loan", "read_landed_clickstream", "read_rollup", "read_sink",
+    "start_clickstream_landing", "start_first_loan_stream", "start_rollup_stream",
+    "upsert_partitions",
+]
