@@ -21,7 +21,7 @@ INT_TEXT_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$"
 DOUBLE_TEXT_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # A strict ISO calendar date: four-digit year, two-digit month and day.
-DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: str | Column) -> Column:

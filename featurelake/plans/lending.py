@@ -66,7 +66,7 @@ FINANCIAL_DOUBLE_COLUMNS = [
     "Monthly_Balance",
 ]
 
-OCCUPATION_PLACEHOLDER = r"^_+$"          # one or more underscores and nothing else
+OCCUPATION_PLACEHOLDER = r"^_+\z"         # one or more underscores and nothing else
 CREDIT_MIX_MISSING = ["_", ""]            # a single underscore, or empty text
 
 ATTRIBUTE_FILLS = {"Age": -1, "Occupation": "unknown"}
