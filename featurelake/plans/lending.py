@@ -121,13 +121,18 @@ def convert_attributes(df: DataFrame) -> DataFrame:
     })
 
 
+def finish_attributes(distinct: DataFrame) -> DataFrame:
+    """Fill Age and Occupation on typed, already distinct attribute rows."""
+    return fill_defaults(distinct, ATTRIBUTE_FILLS)
+
+
 def clean_attributes(df: DataFrame) -> DataFrame:
     """The spine: typed, exact repeats dropped, then Age and Occupation filled.
 
     Repeats are compared after typing and before filling, so two rows that
     only the fill makes equal both stay.
     """
-    return fill_defaults(dedup(convert_attributes(df)), ATTRIBUTE_FILLS)
+    return finish_attributes(dedup(convert_attributes(df)))
 
 
 def convert_financials(df: DataFrame) -> DataFrame:
@@ -145,16 +150,20 @@ def loan_type_label(c="Type_of_Loan"):
     return title_case(collapse_category(c, ("Not Specified",), (",", " and ")))
 
 
-def clean_financials(df: DataFrame) -> DataFrame:
-    """Typed financials, exact repeats dropped, then normalised and filled."""
-    deduped = dedup(convert_financials(df))
-    normalised = deduped.withColumns({
+def finish_financials(distinct: DataFrame) -> DataFrame:
+    """Floor, label and fill typed, already distinct financial rows."""
+    normalised = distinct.withColumns({
         "Num_Bank_Accounts": floor_at("Num_Bank_Accounts", 0),
         "Type_of_Loan_clean": loan_type_label(),
     })
     return fill_defaults(normalised, FINANCIAL_FILLS)
 
 
+def clean_financials(df: DataFrame) -> DataFrame:
+    """Typed financials, exact repeats dropped, then normalised and filled."""
+    return finish_financials(dedup(convert_financials(df)))
+
+
 def clean_clickstream(df: DataFrame) -> DataFrame:
     """Clickstream with parsed dates and exact repeats dropped; no fills."""
     return dedup(convert_columns(df, {DATE: _date}))
@@ -221,7 +230,11 @@ def build_silver(raw: Mapping[str, DataFrame]) -> DataFrame:
     the rollup are then joined on the same (customer, date) key, which lets
     Spark keep one hash partitioning for all three joins.
     """
-    src = clean_sources(raw)
+    return assemble_silver(clean_sources(raw))
+
+
+def assemble_silver(src: CleanSources) -> DataFrame:
+    """Join cleaned sources into silver rows (see ``build_silver``)."""
     spine = enrich(src.attributes, src.first_loan, [ENTITY])
     joined = enrich(spine, src.financials, KEYS)
     joined = enrich(joined, src.clickstream, KEYS)
