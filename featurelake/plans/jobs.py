@@ -75,12 +75,13 @@ def clean_and_join(spark: SparkSession, bronze_paths: Mapping[str, str],
 
 def build_gold(spark: SparkSession, silver_path: str, gold_path: str,
                exact: bool = False, fit_before: str | None = None,
-               model: GoldModel | None = None) -> GoldModel:
+               model: GoldModel | None = None, point_in_time: bool = False) -> GoldModel:
     """Fit statistics on silver and write gold, partitioned by snapshot date.
 
     Three jobs touch silver: the quantiles, the vocabularies and the write.
     ``fit_before`` (a ``yyyy-MM-dd`` date) fits on earlier snapshots only;
-    a given ``model`` is applied without fitting anything.
+    a given ``model`` is applied without fitting anything. ``point_in_time``
+    keeps first-loan dates after a snapshot out of its features.
     """
     silver = read_table(spark, silver_path)
     if model is None:
@@ -88,7 +89,7 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str,
         if fit_before is not None:
             fit_rows = silver.where(F.col(DATE) < F.lit(fit_before).cast("date"))
         model = fit_gold_model(silver, exact=exact, fit_rows=fit_rows)
-    write_partitioned(gold_features(silver, model), gold_path, DATE)
+    write_partitioned(gold_features(silver, model, point_in_time), gold_path, DATE)
     return model
 
 

@@ -307,9 +307,16 @@ def fit_gold_model(silver: DataFrame, exact: bool = False,
     )
 
 
-def gold_features(silver: DataFrame, model: GoldModel) -> DataFrame:
-    """The 37 gold columns for every silver row, with fitted values as literals."""
+def gold_features(silver: DataFrame, model: GoldModel, point_in_time: bool = False) -> DataFrame:
+    """The 37 gold columns for every silver row, with fitted values as literals.
+
+    With ``point_in_time`` the first-loan date counts only when it is not
+    after the snapshot, so no feature reads a later ledger row.
+    """
     age = F.col("Age")
+    first_loan = F.col("first_loan_date")
+    if point_in_time:
+        first_loan = as_of(first_loan, F.col(DATE))
     df = zero_fill(silver, FE_COLUMNS).withColumns({
         "Age_missing": flag(age < 0),
         "Age_imputed": F.when(age < 0, F.lit(float(model.age_median)))
@@ -322,7 +329,7 @@ def gold_features(silver: DataFrame, model: GoldModel) -> DataFrame:
         "has_overdue": flag(F.col("total_overdue_amt") > 0),
         "high_utilization": flag(F.col("Credit_Utilization_Ratio")
                                  > F.lit(float(model.utilization_p90))),
-        "days_since_first_loan": days_since(DATE, "first_loan_date"),
+        "days_since_first_loan": days_since(DATE, first_loan),
         "hist_bucket": bucketize("Credit_History_Age", model.history_cuts),
     })
     df = index_categories(df, model.vocabulary, model.sizes)

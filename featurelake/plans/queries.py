@@ -369,11 +369,12 @@ def silver_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored_silver(spark, tables_dir)
 
 
-def _stored_gold(spark, tables_dir, exact, fit_before=None) -> DataFrame:
+def _stored_gold(spark, tables_dir, exact, fit_before=None, point_in_time=False) -> DataFrame:
     root = fresh_location(spark, "gold")
     silver_path = f"{root}/silver"
     write_table(build_silver(load_sources(spark, tables_dir)), silver_path)
-    build_gold(spark, silver_path, f"{root}/gold", exact=exact, fit_before=fit_before)
+    build_gold(spark, silver_path, f"{root}/gold", exact=exact, fit_before=fit_before,
+               point_in_time=point_in_time)
     return read_gold(spark, f"{root}/gold")
 
 
@@ -387,6 +388,16 @@ def gold_feature_store_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored_gold(spark, tables_dir, exact=True)
 
 
+def gold_feature_store_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact gold features in which no value reads a ledger date after its snapshot.
+
+    The all-time first-loan date makes a snapshot taken before a customer's
+    first loan show a negative day count, which leaks the future into
+    training rows; here that count is NULL instead.
+    """
+    return _stored_gold(spark, tables_dir, exact=True, point_in_time=True)
+
+
 # Snapshots before this date fit the statistics reused for every snapshot.
 FIT_CUTOFF = "2024-07-01"
 

@@ -218,8 +218,10 @@ def _index(table_alias: str, c: str) -> str:
             f"(SELECT {c} FROM vocab_size)::DOUBLE)")
 
 
-def _gold_select(src: str) -> str:
+def _gold_select(src: str, point_in_time: bool = False) -> str:
     fe_filled = [f"coalesce({c}, 0)" for c in FE]
+    first_loan = ("CASE WHEN first_loan_date <= snapshot_date THEN first_loan_date END"
+                  if point_in_time else "first_loan_date")
     return f"""SELECT Customer_ID, snapshot_date,
     CASE WHEN Age < 0 THEN (SELECT age_median FROM stats) ELSE Age::DOUBLE END AS Age_imputed,
     CASE WHEN Age < 0 THEN 1 ELSE 0 END AS Age_missing,
@@ -232,7 +234,7 @@ def _gold_select(src: str) -> str:
     ({' + '.join(fe_filled)})::BIGINT AS session_sum,
     {', '.join(f'coalesce({c}, 0)::BIGINT AS {c}' for c in FE)},
     CASE WHEN {' AND '.join(f'{c} = 0' for c in fe_filled)} THEN 1 ELSE 0 END AS no_clicks,
-    (snapshot_date - first_loan_date)::INTEGER AS days_since_first_loan,
+    (snapshot_date - {first_loan})::INTEGER AS days_since_first_loan,
     {_index('b', 'hist_bucket')} AS hist_bucket_idx,
     {_index('b', 'Type_of_Loan_clean')} AS Type_of_Loan_clean_idx,
     {_index('b', 'Credit_Mix')} AS Credit_Mix_idx,
@@ -241,12 +243,13 @@ def _gold_select(src: str) -> str:
   FROM {src} b"""
 
 
-def _gold_sql(fit_where: str = "TRUE", row_where: str = "TRUE") -> str:
+def _gold_sql(fit_where: str = "TRUE", row_where: str = "TRUE",
+              point_in_time: bool = False) -> str:
     return f"""WITH {SILVER_CTE},
 {_stats_cte('silver', fit_where)},
 bucketed AS (SELECT *, {_bucket('Credit_History_Age')} AS hist_bucket FROM silver),
 {_vocabulary_cte('bucketed', fit_where)}
-SELECT * FROM ({_gold_select('bucketed')}) WHERE {row_where}"""
+SELECT * FROM ({_gold_select('bucketed', point_in_time)}) WHERE {row_where}"""
 
 
 # --------------------------------------------------------------- queries
@@ -359,6 +362,8 @@ SILVER_FEATURE_STORE_SQL = f"WITH {SILVER_CTE} SELECT * FROM silver"
 
 GOLD_FEATURE_STORE_EXACT_SQL = _gold_sql()
 
+GOLD_FEATURE_STORE_POINT_IN_TIME_SQL = _gold_sql(point_in_time=True)
+
 GOLD_FIT_BEFORE_CUTOFF_SQL = _gold_sql(fit_where="snapshot_date < DATE '2024-07-01'")
 
 GOLD_DATE_RANGE_READ_SQL = _gold_sql(

@@ -34,6 +34,7 @@ QUERIES = {
     "gold_fitted_vocabulary": q.gold_fitted_vocabulary,
     "silver_feature_store": q.silver_feature_store,
     "gold_feature_store_exact": q.gold_feature_store_exact,
+    "gold_feature_store_point_in_time": q.gold_feature_store_point_in_time,
     "loan_snapshot_rollup": q.loan_snapshot_rollup,
     "first_loan_date": q.first_loan_date,
     "days_since_first_loan": q.days_since_first_loan,
