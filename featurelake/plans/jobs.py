@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -118,6 +119,21 @@ def load_model(spark: SparkSession, path: str) -> GoldModel:
     )
 
 
+def ingest_all(spark: SparkSession, csv_paths: Mapping[str, str], layout: Layout) -> None:
+    """Land the four exports concurrently.
+
+    The ingests share nothing, so their Spark jobs are submitted from
+    separate threads and the scheduler interleaves their tasks; an export
+    too small to fill the cluster no longer leaves it idle. The first
+    failure is raised after all four have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
+        futures = [pool.submit(ingest_raw, spark, csv_paths[name], layout.bronze(name),
+                               SOURCE_SCHEMAS[name]) for name in SOURCES]
+    for future in futures:
+        future.result()
+
+
 def refresh(spark: SparkSession, csv_paths: Mapping[str, str], output_root: str,
             exact: bool = False) -> DataFrame:
     """Full refresh: four CSV exports to bronze, silver and gold under ``output_root``.
@@ -127,8 +143,7 @@ def refresh(spark: SparkSession, csv_paths: Mapping[str, str], output_root: str,
     survives as extra rows, partitions or files. Returns gold as read back.
     """
     layout = Layout(output_root)
-    for name in SOURCES:
-        ingest_raw(spark, csv_paths[name], layout.bronze(name), SOURCE_SCHEMAS[name])
+    ingest_all(spark, csv_paths, layout)
     clean_and_join(spark, {n: layout.bronze(n) for n in SOURCES}, layout.silver)
     model = build_gold(spark, layout.silver, layout.gold, exact=exact)
     save_model(model, layout.model)
