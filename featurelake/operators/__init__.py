@@ -20,6 +20,8 @@ from featurelake.operators.vocabulary import (
     VOCABULARY_SCHEMA,
     fit_vocabulary,
     index_categories,
+    nominal_metadata,
+    vocabulary_labels,
     vocabulary_sizes,
 )
 
@@ -27,5 +29,6 @@ __all__ = [
     "ColumnClashError", "EmptyColumnError", "VOCABULARY_SCHEMA", "approximate_quantiles",
     "as_of", "convert_columns", "dedup", "enrich", "exact_quantiles", "fill_defaults",
     "first_seen", "fit_vocabulary", "index_categories", "melt", "quantiles",
-    "rollup_snapshots", "select_features", "vocabulary_sizes", "zero_fill",
+    "nominal_metadata", "rollup_snapshots", "select_features", "vocabulary_labels",
+    "vocabulary_sizes", "zero_fill",
 ]

@@ -21,6 +21,10 @@ VOCABULARY_SCHEMA = "column_name string, label string, label_count bigint, label
 # larger ones use a shuffled join instead.
 MAX_BROADCAST_LABELS = 1_000_000
 
+# Label lists up to this size are attached to index columns as ML metadata.
+MAX_METADATA_LABELS = 100_000
+UNKNOWN_LABEL = "__unknown"
+
 
 def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count labels of ``cols`` in one pass and rank them per column.
@@ -42,15 +46,39 @@ def vocabulary_sizes(vocabulary: DataFrame, cols: Sequence[str]) -> dict[str, in
     return {c: found.get(c, 0) for c in cols}
 
 
+def vocabulary_labels(vocabulary: DataFrame, sizes: Mapping[str, int],
+                      max_labels: int = MAX_METADATA_LABELS) -> dict[str, list[str]] | None:
+    """Labels of each column in index order, or None when there are more than ``max_labels``.
+
+    The sizes are known before anything is collected, so the driver never
+    receives an unbounded vocabulary.
+    """
+    if sum(sizes.values()) > max_labels:
+        return None
+    labels: dict[str, list[str]] = {c: [] for c in sizes}
+    for r in vocabulary.orderBy("column_name", "label_index").collect():
+        if r["column_name"] in labels:
+            labels[r["column_name"]].append(r["label"])
+    return labels
+
+
+def nominal_metadata(name: str, labels: list[str]) -> dict:
+    """ML attribute metadata of a nominal index column; the extra index is ``__unknown``."""
+    return {"ml_attr": {"type": "nominal", "name": name, "vals": [*labels, UNKNOWN_LABEL]}}
+
+
 def index_categories(df: DataFrame, vocabulary: DataFrame, sizes: Mapping[str, int],
                      suffix: str = "_idx",
-                     max_broadcast_labels: int = MAX_BROADCAST_LABELS) -> DataFrame:
+                     max_broadcast_labels: int = MAX_BROADCAST_LABELS,
+                     labels: Mapping[str, list[str]] | None = None) -> DataFrame:
     """Add ``<col><suffix>`` for every column in ``sizes``.
 
     The index is the label's rank as a double; NULL and labels missing from
     the vocabulary get ``sizes[col]``. The vocabulary is broadcast when its
     known total size is at most ``max_broadcast_labels``, so the wide table
-    is never shuffled for small vocabularies.
+    is never shuffled for small vocabularies. With ``labels`` (from
+    ``vocabulary_labels``) each index column carries nominal ML metadata, so
+    MLlib treats it as categorical.
     """
     broadcast = sum(sizes.values()) <= max_broadcast_labels
     out = df
@@ -60,8 +88,11 @@ def index_categories(df: DataFrame, vocabulary: DataFrame, sizes: Mapping[str, i
                           F.col("label_index").alias(f"__index_{col}")))
         if broadcast:
             lookup = F.broadcast(lookup)
+        index = F.coalesce(F.col(f"__index_{col}"), F.lit(float(size)))
+        if labels is not None:
+            index = index.alias(f"{col}{suffix}",
+                                metadata=nominal_metadata(f"{col}{suffix}", labels[col]))
         out = (out.join(lookup, F.col(col).cast("string") == F.col(f"__label_{col}"), "left")
-               .withColumn(f"{col}{suffix}",
-                           F.coalesce(F.col(f"__index_{col}"), F.lit(float(size))))
+               .withColumn(f"{col}{suffix}", index)
                .drop(f"__label_{col}", f"__index_{col}"))
     return out

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.operators.vocabulary import VOCABULARY_SCHEMA
+from featurelake.operators.vocabulary import VOCABULARY_SCHEMA, vocabulary_labels
 from featurelake.plans.lending import (
     DATE,
     GoldModel,
@@ -110,12 +110,15 @@ def save_model(model: GoldModel, path: str) -> None:
 def load_model(spark: SparkSession, path: str) -> GoldModel:
     """Load a model written by ``save_model``."""
     row = read_table(spark, f"{path}/statistics").first()
+    vocabulary = spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary")
+    sizes = {k: int(v) for k, v in json.loads(row["sizes"]).items()}
     return GoldModel(
         age_median=row["age_median"],
         utilization_p90=row["utilization_p90"],
         history_cuts=(row["history_q25"], row["history_q50"], row["history_q75"]),
-        vocabulary=spark.read.schema(VOCABULARY_SCHEMA).parquet(f"{path}/vocabulary"),
-        sizes={k: int(v) for k, v in json.loads(row["sizes"]).items()},
+        vocabulary=vocabulary,
+        sizes=sizes,
+        labels=vocabulary_labels(vocabulary, sizes),
     )
 
 

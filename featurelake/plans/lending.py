@@ -46,6 +46,7 @@ from featurelake.operators import (
     quantiles,
     rollup_snapshots,
     select_features,
+    vocabulary_labels,
     vocabulary_sizes,
     zero_fill,
 )
@@ -253,6 +254,7 @@ class GoldModel:
     history_cuts: tuple[float, float, float]
     vocabulary: DataFrame
     sizes: dict[str, int]
+    labels: dict[str, list[str]] | None = None
 
     def statistics_row(self) -> dict[str, float]:
         return {
@@ -298,12 +300,14 @@ def fit_gold_model(silver: DataFrame, exact: bool = False,
     cuts = (stats["history_q25"], stats["history_q50"], stats["history_q75"])
     bucketed = with_history_bucket(rows, cuts)
     vocabulary = fit_vocabulary(bucketed, CATEGORICAL_COLUMNS).checkpoint(eager=True)
+    sizes = vocabulary_sizes(vocabulary, CATEGORICAL_COLUMNS)
     return GoldModel(
         age_median=stats["age_median"],
         utilization_p90=stats["utilization_p90"],
         history_cuts=cuts,
         vocabulary=vocabulary,
-        sizes=vocabulary_sizes(vocabulary, CATEGORICAL_COLUMNS),
+        sizes=sizes,
+        labels=vocabulary_labels(vocabulary, sizes),
     )
 
 
@@ -332,7 +336,7 @@ def gold_features(silver: DataFrame, model: GoldModel, point_in_time: bool = Fal
         "days_since_first_loan": days_since(DATE, first_loan),
         "hist_bucket": bucketize("Credit_History_Age", model.history_cuts),
     })
-    df = index_categories(df, model.vocabulary, model.sizes)
+    df = index_categories(df, model.vocabulary, model.sizes, labels=model.labels)
     return select_features(df, GOLD_COLUMNS)
 
 

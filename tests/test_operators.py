@@ -117,3 +117,16 @@ def test_vocabulary_ranks_and_unseen(spark):
     assert [r.x_idx for r in out.collect()] == [0.0, 0.0]
     shuffled = index_categories(probe, vocab, sizes, max_broadcast_labels=0)
     assert sorted(r.x_idx for r in shuffled.collect()) == [0.0, 4.0, 4.0]
+
+
+def test_index_columns_carry_nominal_metadata(spark):
+    df = spark.createDataFrame([(v,) for v in ["b", "b", "a", None]], "x string")
+    vocab = fit_vocabulary(df, ["x"])
+    sizes = vocabulary_sizes(vocab, ["x"])
+    from featurelake.operators import vocabulary_labels
+    labels = vocabulary_labels(vocab, sizes)
+    assert labels == {"x": ["b", "a"]}
+    out = index_categories(df, vocab, sizes, labels=labels)
+    meta = out.schema["x_idx"].metadata
+    assert meta == {"ml_attr": {"type": "nominal", "name": "x_idx", "vals": ["b", "a", "__unknown"]}}
+    assert vocabulary_labels(vocab, sizes, max_labels=1) is None
