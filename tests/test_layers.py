@@ -78,3 +78,26 @@ def test_model_round_trip(spark, tables_dir, tmp_path):
     a = jobs.read_gold(spark, str(tmp_path / "gold"))
     b = jobs.read_gold(spark, str(tmp_path / "gold2"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_silver_plan_shares_key_partitioning(spark, tables_dir):
+    """With broadcasts off, as for large tables: the key joins reuse one
+    (customer, date) partitioning, and the first-loan pass reads only two
+    ledger columns."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(build_silver(load_sources(spark, tables_dir)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert plan.count("loan_daily.parquet") == 2
+    assert "ReadSchema: struct<Customer_ID:string,snapshot_date:string>" in plan
+    assert plan.count("SortMergeJoin") == 4
+    assert "BroadcastExchange" not in plan
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Three sources de-duplicated by whole row, three re-keyed for the joins, the spine keyed
+    # by customer for the first-loan join, and the ledger's two grouped aggregates.
+    assert len(exchanges) == 9
