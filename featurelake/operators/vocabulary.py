@@ -26,17 +26,58 @@ MAX_METADATA_LABELS = 100_000
 UNKNOWN_LABEL = "__unknown"
 
 
-def fit_vocabulary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+# Vocabularies up to this many labels in total are ranked with one window
+# task per column; larger ones with a distributed sort.
+MAX_WINDOW_LABELS = 2_000_000
+
+
+def fit_vocabulary(df: DataFrame, cols: Sequence[str],
+                   max_window_labels: int = MAX_WINDOW_LABELS) -> DataFrame:
     """Count labels of ``cols`` in one pass and rank them per column.
 
     Counting is a partial aggregate, so a dominant label is reduced on the
-    map side. The ranking window holds one column's distinct labels, which
-    is the vocabulary itself.
+    map side. The counts are checkpointed and their size checked: up to
+    ``max_window_labels`` labels in total, a window per column ranks them
+    (one task holds one column's labels); beyond it the ranks come from a
+    distributed sort, so no task ever holds a whole vocabulary.
     """
     labels = melt(df, cols, "column_name", "label").where(F.col("label").isNotNull())
-    counts = labels.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("label_count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("label_count"), F.asc("label"))
-    return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("double"))
+    counts = (labels.groupBy("column_name", "label")
+              .agg(F.count(F.lit(1)).alias("label_count")).checkpoint(eager=True))
+    total = counts.count()
+    if total <= max_window_labels:
+        w = Window.partitionBy("column_name").orderBy(F.desc("label_count"), F.asc("label"))
+        return counts.withColumn("label_index", (F.row_number().over(w) - 1).cast("double"))
+    return _rank_by_sort(counts)
+
+
+def _rank_by_sort(counts: DataFrame) -> DataFrame:
+    """Zero-based rank per column from a global sort, without a per-column task.
+
+    The sort range-partitions the rows, so partition ``i`` holds only rows
+    ordered before those of partition ``i + 1``, and within a partition
+    ``monotonically_increasing_id`` counts rows in order. Partition sizes
+    (one row per partition) give each partition's offset; a column's first
+    global position (one row per column) turns positions into ranks.
+    """
+    spark = counts.sparkSession
+    ordered = (counts.orderBy("column_name", F.desc("label_count"), F.asc("label"))
+               .withColumn("__part", F.spark_partition_id())
+               .withColumn("__row", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    parts = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("n"),
+                                          F.min("__row").alias("first")).collect()
+    offsets, running = [], 0
+    for r in sorted(parts, key=lambda r: r["__part"]):
+        offsets.append((r["__part"], running, r["first"]))
+        running += r["n"]
+    offset_df = spark.createDataFrame(offsets, "__part int, offset long, first long")
+    positioned = (ordered.join(F.broadcast(offset_df), "__part")
+                  .withColumn("__pos", F.col("offset") + F.col("__row") - F.col("first")))
+    starts = positioned.groupBy("column_name").agg(F.min("__pos").alias("__start"))
+    return (positioned.join(F.broadcast(starts), "column_name")
+            .select("column_name", "label", "label_count",
+                    (F.col("__pos") - F.col("__start")).cast("double").alias("label_index")))
 
 
 def vocabulary_sizes(vocabulary: DataFrame, cols: Sequence[str]) -> dict[str, int]:

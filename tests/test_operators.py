@@ -130,3 +130,18 @@ def test_index_columns_carry_nominal_metadata(spark):
     meta = out.schema["x_idx"].metadata
     assert meta == {"ml_attr": {"type": "nominal", "name": "x_idx", "vals": ["b", "a", "__unknown"]}}
     assert vocabulary_labels(vocab, sizes, max_labels=1) is None
+
+
+def test_sorted_ranking_matches_window_ranking(spark):
+    rng = random.Random(11)
+    # Made-up labels with many ties in count, in two columns.
+    rows = [(f"L{rng.randint(0, 300)}", f"M{rng.randint(0, 40)}") for _ in range(3000)]
+    df = spark.createDataFrame(rows, "a string, b string").repartition(6)
+    window = {(r.column_name, r.label): (r.label_count, r.label_index)
+              for r in fit_vocabulary(df, ["a", "b"]).collect()}
+    sorted_ = {(r.column_name, r.label): (r.label_count, r.label_index)
+               for r in fit_vocabulary(df, ["a", "b"], max_window_labels=10).collect()}
+    assert window == sorted_
+    for col in ("a", "b"):
+        ranks = sorted(v[1] for k, v in window.items() if k[0] == col)
+        assert ranks == [float(i) for i in range(len(ranks))]
