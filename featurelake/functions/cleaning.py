@@ -15,13 +15,13 @@ def _col(c: str | Column) -> Column:
 def null_if_matches(c: str | Column, regex: str) -> Column:
     """NULL where the text matches ``regex``, otherwise the value unchanged."""
     col = _col(c)
-    return F.when(~col.rlike(regex) | col.isNull(), col)
+    return F.when(~col.rlike(regex), col)
 
 
 def null_if_in(c: str | Column, tokens: Sequence[str]) -> Column:
     """NULL where the value is exactly one of ``tokens``, otherwise unchanged."""
     col = _col(c)
-    return F.when(~col.isin(*tokens) | col.isNull(), col)
+    return F.when(~col.isin(*tokens), col)
 
 
 def collapse_category(c: str | Column, unknown_tokens: Sequence[str] = ("Not Specified",),
@@ -49,8 +49,13 @@ def title_case(c: str | Column) -> Column:
 
 
 def floor_at(c: str | Column, minimum: int = 0, cast: str | None = "int") -> Column:
-    """Raise values below ``minimum`` to it; NULL stays NULL."""
+    """Raise values below ``minimum`` to it; NULL stays NULL.
+
+    With ``cast`` the value is first converted (out-of-range values become
+    NULL), so the result has that type.
+    """
     col = _col(c)
+    floor = F.lit(minimum)
     if cast is not None:
-        col = col.try_cast(cast)
-    return F.when(col < minimum, F.lit(minimum).cast(cast) if cast else F.lit(minimum)).otherwise(col)
+        col, floor = col.try_cast(cast), floor.cast(cast)
+    return F.when(col < minimum, floor).otherwise(col)
