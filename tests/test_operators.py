@@ -145,3 +145,10 @@ def test_sorted_ranking_matches_window_ranking(spark):
     for col in ("a", "b"):
         ranks = sorted(v[1] for k, v in window.items() if k[0] == col)
         assert ranks == [float(i) for i in range(len(ranks))]
+
+
+def test_median_counts_sentinels_unless_excluded(spark):
+    ages = spark.createDataFrame([(-1,), (-1,), (-1,), (30,), (40,)], "Age int")
+    assert exact_quantiles(ages, {"Age": [0.5]})["Age"] == [-1.0]
+    assert exact_quantiles(ages.where("Age >= 0"), {"Age": [0.5]})["Age"] == [30.0]
+    assert approximate_quantiles(ages, {"Age": [0.5]})["Age"] == [-1.0]
