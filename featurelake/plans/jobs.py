@@ -15,7 +15,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.operators.vocabulary import VOCABULARY_SCHEMA, vocabulary_labels
+from featurelake.operators.vocabulary import (
+    VOCABULARY_SCHEMA,
+    nominal_metadata,
+    vocabulary_labels,
+)
 from featurelake.plans.lending import (
     DATE,
     GoldModel,
@@ -94,9 +98,20 @@ def build_gold(spark: SparkSession, silver_path: str, gold_path: str,
     return model
 
 
-def read_gold(spark: SparkSession, gold_path: str, where: Column | None = None) -> DataFrame:
-    """Read gold back in gold column order; a date predicate prunes partitions."""
-    return read_partitioned(spark, gold_path, GOLD_SCHEMA, where)
+def read_gold(spark: SparkSession, gold_path: str, where: Column | None = None,
+              labels: Mapping[str, list[str]] | None = None) -> DataFrame:
+    """Read gold back in gold column order; a date predicate prunes partitions.
+
+    With a model's ``labels`` the index columns carry their nominal ML
+    metadata again, as written.
+    """
+    gold = read_partitioned(spark, gold_path, GOLD_SCHEMA, where)
+    if labels is None:
+        return gold
+    return gold.withColumns({
+        f"{col}_idx": F.col(f"{col}_idx").alias(f"{col}_idx",
+                                                metadata=nominal_metadata(f"{col}_idx", vals))
+        for col, vals in labels.items()})
 
 
 def save_model(model: GoldModel, path: str) -> None:
@@ -150,4 +165,4 @@ def refresh(spark: SparkSession, csv_paths: Mapping[str, str], output_root: str,
     clean_and_join(spark, {n: layout.bronze(n) for n in SOURCES}, layout.silver)
     model = build_gold(spark, layout.silver, layout.gold, exact=exact)
     save_model(model, layout.model)
-    return read_gold(spark, layout.gold)
+    return read_gold(spark, layout.gold, labels=model.labels)

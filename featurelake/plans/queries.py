@@ -373,9 +373,9 @@ def _stored_gold(spark, tables_dir, exact, fit_before=None, point_in_time=False)
     root = fresh_location(spark, "gold")
     silver_path = f"{root}/silver"
     write_table(build_silver(load_sources(spark, tables_dir)), silver_path)
-    build_gold(spark, silver_path, f"{root}/gold", exact=exact, fit_before=fit_before,
-               point_in_time=point_in_time)
-    return read_gold(spark, f"{root}/gold")
+    model = build_gold(spark, silver_path, f"{root}/gold", exact=exact, fit_before=fit_before,
+                       point_in_time=point_in_time)
+    return read_gold(spark, f"{root}/gold", labels=model.labels)
 
 
 def gold_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,8 +439,9 @@ def gold_date_range_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact gold rows in a date range, read from those partitions only."""
     root = fresh_location(spark, "gold")
     write_table(build_silver(load_sources(spark, tables_dir)), f"{root}/silver")
-    build_gold(spark, f"{root}/silver", f"{root}/gold", exact=True)
-    return read_gold(spark, f"{root}/gold", date_between(DATE, RANGE_START, RANGE_END))
+    model = build_gold(spark, f"{root}/silver", f"{root}/gold", exact=True)
+    return read_gold(spark, f"{root}/gold", date_between(DATE, RANGE_START, RANGE_END),
+                     labels=model.labels)
 
 
 def gold_feature_profile_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,6 +128,12 @@ def test_golden_gold_rows(golden_store):
                 assert gv is not None and math.isclose(gv, ev, rel_tol=1e-9), (g, col, ev)
 
 
+def test_gold_index_metadata(golden_store):
+    _, _, gold = golden_store
+    meta = gold.schema["Credit_Mix_idx"].metadata["ml_attr"]
+    assert meta["type"] == "nominal" and meta["vals"] == ["Good", "Bad", "unknown", "__unknown"]
+
+
 def test_golden_statistics(spark, golden_store):
     base, _, _ = golden_store
     model = jobs.load_model(spark, Layout(str(base / "store")).model)
