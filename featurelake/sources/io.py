@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             multi_line: bool = False) -> DataFrame:
     """Read comma-separated text with a header row.
 
     With ``schema`` the file is read once and typed as declared. Without it
     Spark infers types, which costs a second full pass. An empty unquoted
     field is NULL and a quoted empty field is empty text; values are not
-    trimmed.
+    trimmed. Files are split across tasks; ``multi_line=True`` allows quoted
+    values that span lines, at the price of reading each file in one task.
     """
     reader = (spark.read.option("header", True)
               .option("mode", "PERMISSIVE")
-              .option("multiLine", True)
+              .option("multiLine", multi_line)
               .option("escape", '"')
               .option("nullValue", None)
               .option("emptyValue", "")
