@@ -164,18 +164,20 @@ def late_arrivals(ledger: DataFrame, lag_days: int = 7,
     """Per ledger date: rows, rows landed after midnight UTC plus ``lag_days``, max delay.
 
     Times are compared as epoch microseconds, so the session time zone does
-    not matter.
+    not matter. A NULL date has no midnight: its late count is 0 and its
+    delay NULL.
     """
-    parsed = parse_ledger_dates(ledger)
-    midnight_us = F.unix_date(F.col(DATE)).cast("long") * F.lit(86_400_000_000)
+    day_us = 86_400_000_000
+    midnight_us = F.unix_date(F.col(DATE)).cast("long") * F.lit(day_us)
     landed_us = F.unix_micros(F.col(landed_col))
-    late = landed_us > midnight_us + F.lit(lag_days * 86_400_000_000)
-    return parsed.groupBy(DATE).agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(F.when(late, 1)).alias("late_rows"),
-        F.floor((F.max(landed_us) - F.first(midnight_us, ignorenulls=True)) / 1_000_000)
-        .cast("long").alias("max_delay_seconds"),
-    )
+    late = landed_us > midnight_us + F.lit(lag_days * day_us)
+    return (parse_ledger_dates(ledger).groupBy(DATE)
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 F.count(F.when(late, 1)).alias("late_rows"),
+                 F.max(landed_us).alias("__landed"))
+            .select(DATE, "row_count", "late_rows",
+                    F.floor((F.col("__landed") - midnight_us) / 1_000_000).cast("long")
+                    .alias("max_delay_seconds")))
 
 
 def repeated_installments(ledger: DataFrame, keys: Sequence[str] = ("loan_id", "installment_num"),
