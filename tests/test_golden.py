@@ -150,3 +150,16 @@ def test_rerun_replaces_every_layer(spark, golden_store):
     bronze = spark.read.parquet(Layout(str(base / "store")).bronze("attributes"))
     assert bronze.count() == 7
     assert bronze.where("Age = '28_'").count() == 1
+
+
+def test_refresh_removes_stale_partitions(spark, golden_store):
+    base, paths, _ = golden_store
+    layout = Layout(str(base / "store"))
+    stale = jobs.read_gold(spark, layout.gold).limit(1).selectExpr(
+        "* EXCEPT (snapshot_date)", "DATE'2099-01-01' AS snapshot_date")
+    stale.write.mode("append").partitionBy("snapshot_date").parquet(layout.gold)
+    assert jobs.read_gold(spark, layout.gold).where("snapshot_date = DATE'2099-01-01'").count() == 1
+    jobs.refresh(spark, paths, layout.root, exact=True)
+    fresh = jobs.read_gold(spark, layout.gold)
+    assert fresh.where("snapshot_date = DATE'2099-01-01'").count() == 0
+    assert fresh.count() == 6
