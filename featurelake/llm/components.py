@@ -1,0 +1,44 @@
+"""Connected components of a graph whose links are rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """The smallest id reachable from every linked id: ``node`` and ``component``.
+
+    Alternates two steps until nothing changes: each node hands its larger
+    neighbours, then its smaller ones, to the smallest id it knows. Trees
+    flatten to stars in a number of rounds that grows with the logarithm of
+    the longest path. Every round is checkpointed, so lost executors cost no
+    more than the round at hand. Links of an id to itself and repeated links
+    change nothing; ids in no other link are left out.
+    """
+    pairs = (links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+             .where("node != root").distinct().checkpoint())
+    before = signature(pairs)
+    while before[0]:
+        both = pairs.unionByName(pairs.select(F.col("root").alias("node"),
+                                              F.col("node").alias("root")))
+        least = (both.groupBy("node").agg(F.min("root").alias("least"))
+                 .withColumn("least", F.least("node", "least")))
+        larger = (both.join(least, "node").where("root > node")
+                  .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
+        least = larger.groupBy("node").agg(F.min("root").alias("least"))
+        smaller = larger.join(least, "node").select(F.col("root").alias("node"),
+                                                    F.col("least").alias("root"))
+        pairs = (smaller.unionByName(least.select("node", F.col("least").alias("root")))
+                 .where("node != root").distinct().checkpoint())
+        after = signature(pairs)
+        if after == before:
+            break
+        before = after
+    roots = pairs.select(F.col("root").alias("node"), F.col("root").alias("component")).distinct()
+    return pairs.withColumnRenamed("root", "component").unionByName(roots)
+
+
+def signature(pairs: DataFrame) -> tuple[int, int | None]:
+    """The number of pairs and a hash over all of them that ignores their order."""
+    return tuple(pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "root"))).first())

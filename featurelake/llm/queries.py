@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featurelake.llm import bpe, language, quality, toxicity
+from featurelake.llm import bpe, embeddings, language, neighbours, quality, simhash, toxicity
 
 #: The rank file of the vocabulary, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -66,3 +66,20 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bpe.decode(encoded.drop("text"), vocabulary).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near copies it is in."""
+    return simhash.near_duplicates(table(spark, tables_dir, "documents"), shingle_words=4,
+                                   max_distance=4)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near copies every embedding has and which of them is kept."""
+    return embeddings.near_duplicates(table(spark, tables_dir, "embeddings"), min_cosine=0.93)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth embedding among all of them."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
