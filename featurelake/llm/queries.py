@@ -8,10 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from featurelake.llm import bpe, embeddings, language, neighbours, quality, simhash, toxicity
+from featurelake.llm import (
+    bpe,
+    embeddings,
+    language,
+    mixing,
+    neighbours,
+    quality,
+    simhash,
+    substrings,
+    toxicity,
+)
 
 #: The rank file of the vocabulary, in the folder that TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -83,3 +93,28 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding among all of them."""
     vectors = table(spark, tables_dir, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many words stand in passages seen earlier, and a digest of the others."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = substrings.remove_repeated_passages(docs, window_words=20)
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
+def source_weights(docs: DataFrame) -> DataFrame:
+    """Weights 5, 2, 1 and so on for the sources in the order of their names, NULL last."""
+    in_order = Window.orderBy(F.col("source").asc_nulls_last())
+    place = F.row_number().over(in_order)
+    return docs.select("source").distinct().select(
+        "source", F.element_at(F.array(F.lit(5.0), F.lit(2.0), F.lit(1.0)), (place - 1) % 3 + 1)
+        .alias("weight"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes."""
+    docs = table(spark, tables_dir, "documents")
+    plan = mixing.plan_mix(docs, source_weights(docs), share=1.5, max_passes=2)
+    return plan.select("doc_id", "size", "source_size", "target",
+                       (F.col("size") * F.size("shards")).alias("taken"))
