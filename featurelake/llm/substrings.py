@@ -21,10 +21,11 @@ as it is, and is named alike however long it is.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,9 @@ ROUNDS = 3
 REACH = 1 << (ROUNDS - 1)
 LEAST_WINDOW = 2 * REACH + (1 << ROUNDS) - 1
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-NONE = np.iinfo(np.uint64).max
+NONE = np.uint64(2**64 - 1)
+PLACE = np.uint64(2**24 - 1)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -44,60 +47,124 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_names(text: str) -> np.ndarray:
-    """A 64-bit name per word; words are what stands between ASCII white space."""
-    name = xxhash.xxh3_64_intdigest
-    return np.array([name(w) for w in text.encode("utf-8", "surrogatepass").split()], np.uint64)
+def named_words(texts: Iterable[str | None],
+                at_once: int = 65_536) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Go through texts a stretch at a time, of ``at_once`` words or one longer text.
+
+    Gives the number of the first text, the words in each and a 64-bit name for
+    every word in order. Words are what stands between ASCII white space.
+    """
+    first, counts, digests = 0, [], []
+    for k, text in enumerate(texts):
+        words = (text or "").encode("utf-8", "surrogatepass").split()
+        counts.append(len(words))
+        digests += map(xxhash.xxh3_64_digest, words)
+        if len(digests) >= at_once:
+            yield first, np.array(counts), np.frombuffer(b"".join(digests), np.uint64)
+            first, counts, digests = k + 1, [], []
+    if counts:
+        yield first, np.array(counts), np.frombuffer(b"".join(digests), np.uint64)
 
 
 def lasting_borders(names: np.ndarray) -> np.ndarray:
     """Where symbols start after the rounds, as word positions."""
     starts = np.arange(len(names))
     for k in range(ROUNDS):
-        right = mix(names + np.uint64(k)) >> np.uint64(63) == 1
-        merges = ~right[:-1] & right[1:]
-        merged = mix(names[:-1] * np.uint64(0x9E3779B97F4A7C15) + names[1:])
-        names = np.append(np.where(merges, merged, names[:-1]), names[-1:])
-        stays = np.append(True, ~merges)
-        names, starts = names[stays], starts[stays]
+        right = names >> np.uint64(k) & np.uint64(1) == 1
+        merges = np.flatnonzero(~right[:-1] & right[1:])
+        stays = np.ones(len(names), bool)
+        stays[merges + 1] = False
+        named = names.copy()
+        named[merges] = mix(names[merges] * STEP + names[merges + 1])
+        names, starts = named[stays], starts[stays]
     return starts
 
 
 def spans(names: np.ndarray, words: int) -> np.ndarray:
-    """A name for every run of ``words`` words, from their names in order."""
-    total = np.zeros(len(names) - words + 1, np.uint64)
-    for k in range(words):
-        total = total * np.uint64(0xD6E8FEB86659FD93) + names[k:k + len(total)]
-    return mix(total)
-
-
-def anchors(names: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every window of a text, the name and position of its anchor."""
-    at = np.full(len(names) + 1, NONE)
-    borders = lasting_borders(names)
-    borders = borders[(borders >= REACH) & (borders <= len(names) - REACH)]
-    at[borders] = spans(names, 2 * REACH)[borders - REACH] >> np.uint64(1)
-    inside = np.lib.stride_tricks.sliding_window_view(at[REACH:len(at) - REACH],
-                                                      window - 2 * REACH + 1)
-    first = inside.argmin(axis=1)
-    position = np.arange(len(first)) + first + REACH
-    return at[position], position
-
-
-def repeats(text: str | None, window: int, alone: np.ndarray | None) -> tuple:
-    """The windows of a text that may be repeats: their starts and names.
-
-    ``alone`` has the positions of anchors whose name occurs nowhere else.
+    """A name for every run of ``words`` words, from their names in order.
+
+    Runs of 1, 2, 4 and so on are joined to the length asked for.
+    """
+    total, done, power, size = None, 0, names, 1
+    while True:
+        if words & size:
+            if total is None:
+                total = power
+            else:
+                n = len(names) - done - size + 1
+                total = power[:n] * pow_of(done) + total[size:size + n]
+            done += size
+        if 2 * size > words:
+            return mix(total)
+        power, size = power[:-size] * pow_of(size) + power[size:], 2 * size
+
+
+def pow_of(exponent: int) -> np.uint64:
+    return np.uint64(pow(int(STEP), exponent, 1 << 64))
+
+
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of every ``width`` neighbouring values."""
+    size = 1
+    while 2 * size <= width:
+        values, size = np.minimum(values[:-size], values[size:]), 2 * size
+    rest = width - size
+    return np.minimum(values[:-rest], values[rest:]) if rest else values
+
+
+class Windows:
+    """All windows of a stretch of texts, each with its anchor.
+
+    Borders inside a window depend on its own words only, so the texts can be
+    treated as one string; windows that span two texts are then left out.
     """
-    names = word_names(text or "")
-    if len(names) < window:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    _, position = anchors(names, window)
-    shared = np.ones(len(names) + 1, bool)
-    if alone is not None:
-        shared[alone] = False
-    starts = np.flatnonzero(shared[position])
-    return starts, spans(names, window)[starts].view(np.int64) if len(starts) else starts
+
+    def __init__(self, counts: np.ndarray, names: np.ndarray, window: int):
+        self.names, self.window = names, window
+        self.offsets = np.append(0, np.cumsum(counts))
+        self.text = np.repeat(np.arange(len(counts)), counts)
+        self.starts = self.anchors = np.zeros(0, np.int64)
+        self.border_names = np.zeros(0, np.uint64)
+        if len(names) < window:
+            return
+        at = np.full(len(names) - 2 * REACH + 1, NONE)
+        borders = lasting_borders(names)
+        borders = borders[(borders >= REACH) & (borders <= len(names) - REACH)] - REACH
+        self.border_names = spans(names, 2 * REACH)
+        # The upper bits of a name decide, then the place: the leftmost of equals is taken.
+        at[borders] = self.border_names[borders] & ~PLACE | borders.astype(np.uint64) & PLACE
+        least = smallest(at, window - 2 * REACH + 1) & PLACE
+        self.starts = np.flatnonzero(self.text[:len(least)] == self.text[window - 1:])
+        starts = self.starts.astype(np.uint64)
+        self.anchors = (starts + (least[self.starts] - starts & PLACE)).astype(np.int64)
+
+    def may_repeat(self, alone: Iterable[np.ndarray | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and names of the windows whose anchor's name occurs elsewhere too.
+
+        ``alone`` has for each text the positions of anchors whose name doesn't.
+        """
+        shared = np.ones(len(self.names), bool)
+        for offset, places in zip(self.offsets, alone):
+            if places is not None:
+                shared[places + offset] = False
+        starts = self.starts[shared[self.anchors]]
+        if not len(starts):
+            return starts, starts
+        return starts, spans(self.names, self.window)[starts].view(np.int64)
+
+
+def not_first(windows: np.ndarray, texts: np.ndarray, firsts: list[np.ndarray | None]) -> np.ndarray:
+    """Which windows stand earlier, given the names that each text has the first of all of."""
+    lists = [np.zeros(0, np.int64) if own is None else own for own in firsts]
+    names = np.concatenate(lists)
+    owners = np.repeat(np.arange(len(lists)), [len(own) for own in lists])
+    again = np.ones(len(windows), bool)
+    if len(names) and len(windows):
+        order = np.argsort(names)
+        found = order[np.minimum(np.searchsorted(names, windows, sorter=order), len(names) - 1)]
+        here = np.flatnonzero((names[found] == windows) & (owners[found] == texts))
+        again[here[np.unique(windows[here], return_index=True)[1]]] = False
+    return again
 
 
 def without(text: str, starts: np.ndarray, window: int) -> tuple[str, int]:
@@ -136,60 +203,64 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, id_col: st
     if window_words < LEAST_WINDOW:
         raise ValueError(f"remove_repeated_passages: windows need {LEAST_WINDOW} words or more")
     window = window_words
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"),
-                                                         F.col(text_col).alias("text"))
+    # One projection serves every step below, so that texts are shuffled once.
+    keyed = docs.withColumns({"_known": F.col(id_col).isNotNull(), "_text": F.col(text_col),
+                              "_id": F.coalesce(F.col(id_col).cast("long"), F.lit(0))}
+                             ).drop(text_col)
 
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc, text in zip(batch["id"], batch["text"]):
-                names = word_names(text or "")
-                if len(names) < window:
-                    continue
-                name, position = anchors(names, window)
-                position, first = np.unique(position, return_index=True)
-                yield pd.DataFrame({"name": name[first].view(np.int64), "id": doc,
-                                    "position": position.astype(np.int32)})
+            for first, counts, names in named_words(batch["_text"]):
+                found = Windows(counts, names, window)
+                anchors = found.anchors[np.diff(found.anchors, prepend=-1) != 0]
+                text = found.text[anchors]
+                yield pd.DataFrame({"name": found.border_names[anchors].view(np.int64),
+                                    "id": batch["_id"].to_numpy()[first + text],
+                                    "position": (anchors - found.offsets[text]).astype(np.int32)})
 
     # With one row of a name, the XOR over its rows is that row.
-    alone = (texts.mapInPandas(named, "name long, id long, position int").groupBy("name")
-             .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("id").alias("id"),
+    alone = (keyed.where("_known").select("_id", "_text")
+             .mapInPandas(named, "name long, id long, position int").groupBy("name")
+             .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("id").alias("_id"),
                   F.bit_xor("position").alias("position"))
-             .where("n = 1").groupBy("id").agg(F.collect_list("position").alias("alone")))
+             .where("n = 1").groupBy("_id").agg(F.collect_list("position").alias("_alone")))
+    marked = keyed.join(alone, "_id", "left")
 
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, lone in zip(batch["id"], batch["text"], batch["alone"]):
-                _, windows = repeats(text, window, lone)
-                if len(windows):
-                    yield pd.DataFrame({"window": np.unique(windows), "id": doc})
-
-    marked = texts.join(alone, "id", "left")
-    firsts = (marked.mapInPandas(compared, "window long, id long")
-              .groupBy("window").agg(F.min("id").alias("id"))
-              .groupBy("id").agg(F.collect_list("window").alias("firsts")))
-
-    @F.pandas_udf("text string, words int, removed int")
+            batch = batch.select(["_known", "_id", "_text", "_alone"]).filter(batch.column("_known"))
+            ids, alone = batch.column("_id").to_numpy(), batch.column("_alone").to_pandas()
+            for first, counts, names in named_words(batch.column("_text").to_pylist()):
+                found = Windows(counts, names, window)
+                starts, windows = found.may_repeat(alone[first:first + len(counts)])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(windows, pa.int64()), pa.array(ids[first + found.text[starts]])],
+                    ["window", "id"])
+
+    firsts = (marked.mapInArrow(compared, "window long, id long")
+              .groupBy("window").agg(F.min("id").alias("_id"))
+              .groupBy("_id").agg(F.collect_list("window").alias("_firsts")))
+
+    @F.pandas_udf("text string, words long, removed long")
     def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for known, texts, lone, own in batches:
+        for known, texts, alone, own_firsts in batches:
             rows = []
-            for has_id, text, alone_at, first_here in zip(known, texts, lone, own):
-                n = len((text or "").encode("utf-8", "surrogatepass").split())
-                starts, windows = repeats(text, window, alone_at) if has_id else ((), ())
-                if len(starts):
-                    again = np.ones(len(starts), bool)
-                    again[np.unique(windows, return_index=True)[1]] = False
-                    if first_here is None:
-                        again[:] = True
-                    else:
-                        again |= ~np.isin(windows, first_here)
-                    starts = starts[again]
-                rows.append((*without(text, starts, window), n) if len(starts) else (text, 0, n))
-            yield pd.DataFrame(rows, columns=["text", "removed", "words"])[["text", "words", "removed"]]
-
-    key = F.col(id_col).cast("long")
-    found = (docs.join(alone.withColumnRenamed("id", "_alone_id"), key == F.col("_alone_id"), "left")
-             .join(firsts.withColumnRenamed("id", "_firsts_id"), key == F.col("_firsts_id"), "left")
-             .withColumn("_cut", cut(F.col(id_col).isNotNull(), text_col, "alone", "firsts")))
-    return (found.withColumns({text_col: F.col("_cut.text"), words_col: F.col("_cut.words").cast("long"),
-                               removed_col: F.col("_cut.removed").cast("long")})
+            for first, counts, names in named_words(texts):
+                of = slice(first, first + len(counts))
+                found = Windows(counts, names, window)
+                starts, windows = found.may_repeat(alone[of])
+                text = found.text[starts]
+                again = not_first(windows, text, list(own_firsts[of])) & known[of].to_numpy()[text]
+                starts, text = starts[again], text[again]
+                bounds = np.searchsorted(text, np.arange(len(counts) + 1))
+                for k, whole in enumerate(texts[of]):
+                    own = starts[bounds[k]:bounds[k + 1]] - found.offsets[k]
+                    kept, removed = without(whole, own, window) if len(own) else (whole, 0)
+                    rows.append((kept, counts[k], removed))
+            yield pd.DataFrame(rows, columns=["text", "words", "removed"])
+
+    found = marked.join(firsts, "_id", "left").withColumn(
+        "_cut", cut("_known", "_text", "_alone", "_firsts"))
+    return (found.withColumns({text_col: F.col("_cut.text"), words_col: F.col("_cut.words"),
+                               removed_col: F.col("_cut.removed")})
             .select(*docs.columns, *[c for c in (words_col, removed_col) if c not in docs.columns]))
