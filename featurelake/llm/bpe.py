@@ -13,9 +13,11 @@ import base64
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
@@ -65,9 +67,20 @@ def read_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
 
 
-def pretoken_starts(chunk: str, vocabulary: Vocabulary) -> np.ndarray:
-    """Where the pre-tokens of a chunk start, in characters."""
-    return np.fromiter((m.start() for m in vocabulary.starts.finditer(chunk)), np.int32)
+def in_parts(batches: Iterator[pa.Array], rows: int = 256) -> Iterator[pa.Array]:
+    """Arrow batches a few rows at a time, so that little beside the batch is in memory."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
+def piece_starts(chunk: str, vocabulary: Vocabulary) -> np.ndarray:
+    """Where pre-tokens start in a chunk, in characters, if no white space stands before.
+
+    How white space is split depends on what follows it, so no piece may end with any.
+    """
+    found = (m.start() for m in vocabulary.starts.finditer(chunk))
+    return np.fromiter((k for k in found if not k or not chunk[k - 1].isspace()), np.int32)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
@@ -82,12 +95,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoding = shared.value.encoding
-        for texts in batches:
-            yield pd.Series([np.array(encoding.encode_ordinary(t or ""), np.int32)
-                             for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode_one = shared.value.encoding.encode_ordinary
+        for texts in in_parts(batches):
+            ids = [encode_one(t or "") for t in texts.to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
 
     docs = docs.drop(ids_col)
     is_long = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
@@ -113,7 +128,7 @@ def split_long_texts(texts: DataFrame, vocabulary, chunk_chars: int,
     @F.pandas_udf("head array<int>, tail array<int>")
     def shared_starts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for chunks in batches:
-            starts = [pretoken_starts(c, vocabulary.value) for c in chunks]
+            starts = [piece_starts(c, vocabulary.value) for c in chunks]
             yield pd.DataFrame({
                 "head": [s[s < overlap_chars] for s in starts],
                 "tail": [s[s >= chunk_chars] - chunk_chars for s in starts]})
@@ -158,11 +173,13 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
     """
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.pandas_udf("binary")
-    def bytes_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = shared.value.token_bytes.__getitem__
-        for arrays in batches:
-            yield pd.Series([b"" if ids is None else b"".join(map(token, ids.tolist()))
-                             for ids in arrays], dtype=object)
+        for arrays in in_parts(batches):
+            ends = np.cumsum([0, *arrays.value_lengths().fill_null(0).to_pylist()])
+            ids = arrays.flatten().to_numpy(zero_copy_only=False)
+            yield pa.array([b"".join(map(token, ids[i:j].tolist())) for i, j in zip(ends, ends[1:])],
+                           pa.binary())
 
     return rows.withColumn(bytes_col, bytes_of(ids_col))

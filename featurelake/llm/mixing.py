@@ -94,7 +94,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_passes
     row per document: its id, ``size`` in words (NULL text: 0), ``source_size``,
     ``target`` and ``shards``, an array with one entry each time it is taken,
     ``max_passes`` at most. Documents are taken whole, and a source's words come
-    within about one small document of its target. Rows that share an id are
+    within about half a document of its target. Rows that share an id are
     taken alike. The same rows give the same mix on every run.
     """
     sized = docs.select(

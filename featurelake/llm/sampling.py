@@ -19,7 +19,8 @@ def bounded_sample(rows: DataFrame, id_col: str, limit: int) -> DataFrame:
 def texts_of(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The texts of a bounded sample's documents, beside the sample's own columns.
 
-    The sample is broadcast: its row limit bounds its size.
+    The sample is broadcast: its row limit bounds its size. Ids are taken to be
+    distinct; documents that share one get each other's labels.
     """
     return (docs.select(id_col, F.coalesce(text_col, F.lit("")).alias(text_col))
             .join(F.broadcast(sample), id_col))
