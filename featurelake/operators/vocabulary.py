@@ -17,11 +17,12 @@ from featurelake.operators.tables import melt
 
 VOCABULARY_SCHEMA = "column_name string, label string, label_count bigint, label_index double"
 
-# Vocabularies up to this many labels in total are broadcast to the join;
-# larger ones use a shuffled join instead.
+# A column's vocabulary of up to this many labels is broadcast to the join;
+# a larger one uses a shuffled join instead.
 MAX_BROADCAST_LABELS = 1_000_000
 
-# Label lists up to this size are attached to index columns as ML metadata.
+# Up to this many labels in total are named in the ML metadata of index columns;
+# beyond it the metadata says how many there are, and the vocabulary names them.
 MAX_METADATA_LABELS = 100_000
 UNKNOWN_LABEL = "__unknown"
 
@@ -88,14 +89,14 @@ def vocabulary_sizes(vocabulary: DataFrame, cols: Sequence[str]) -> dict[str, in
 
 
 def vocabulary_labels(vocabulary: DataFrame, sizes: Mapping[str, int],
-                      max_labels: int = MAX_METADATA_LABELS) -> dict[str, list[str]] | None:
-    """Labels of each column in index order, or None when there are more than ``max_labels``.
+                      max_labels: int = MAX_METADATA_LABELS) -> dict[str, list[str] | int]:
+    """Labels of each column in index order, or only their number beyond ``max_labels`` in total.
 
     The sizes are known before anything is collected, so the driver never
     receives an unbounded vocabulary.
     """
     if sum(sizes.values()) > max_labels:
-        return None
+        return dict(sizes)
     labels: dict[str, list[str]] = {c: [] for c in sizes}
     for r in vocabulary.orderBy("column_name", "label_index").collect():
         if r["column_name"] in labels:
@@ -103,31 +104,36 @@ def vocabulary_labels(vocabulary: DataFrame, sizes: Mapping[str, int],
     return labels
 
 
-def nominal_metadata(name: str, labels: list[str]) -> dict:
-    """ML attribute metadata of a nominal index column; the extra index is ``__unknown``."""
-    return {"ml_attr": {"type": "nominal", "name": name, "vals": [*labels, UNKNOWN_LABEL]}}
+def nominal_metadata(name: str, labels: list[str] | int) -> dict:
+    """ML attribute metadata of a nominal index column; the extra index is ``__unknown``.
+
+    With a number in place of the labels the metadata holds how many indexes
+    there are, which is all that MLlib needs to treat the column as categorical.
+    """
+    known = ({"num_vals": labels + 1} if isinstance(labels, int)
+             else {"vals": [*labels, UNKNOWN_LABEL]})
+    return {"ml_attr": {"type": "nominal", "name": name, **known}}
 
 
 def index_categories(df: DataFrame, vocabulary: DataFrame, sizes: Mapping[str, int],
                      suffix: str = "_idx",
                      max_broadcast_labels: int = MAX_BROADCAST_LABELS,
-                     labels: Mapping[str, list[str]] | None = None) -> DataFrame:
+                     labels: Mapping[str, list[str] | int] | None = None) -> DataFrame:
     """Add ``<col><suffix>`` for every column in ``sizes``.
 
     The index is the label's rank as a double; NULL and labels missing from
-    the vocabulary get ``sizes[col]``. The vocabulary is broadcast when its
-    known total size is at most ``max_broadcast_labels``, so the wide table
-    is never shuffled for small vocabularies. With ``labels`` (from
+    the vocabulary get ``sizes[col]``. A column's vocabulary is broadcast when its
+    known size is at most ``max_broadcast_labels``, so the wide table is only
+    shuffled for columns with large vocabularies. With ``labels`` (from
     ``vocabulary_labels``) each index column carries nominal ML metadata, so
     MLlib treats it as categorical.
     """
-    broadcast = sum(sizes.values()) <= max_broadcast_labels
     out = df
     for col, size in sizes.items():
         lookup = (vocabulary.where(F.col("column_name") == col)
                   .select(F.col("label").alias(f"__label_{col}"),
                           F.col("label_index").alias(f"__index_{col}")))
-        if broadcast:
+        if size <= max_broadcast_labels:
             lookup = F.broadcast(lookup)
         index = F.coalesce(F.col(f"__index_{col}"), F.lit(float(size)))
         if labels is not None:

@@ -165,9 +165,14 @@ def clean_financials(df: DataFrame) -> DataFrame:
     return finish_financials(dedup(convert_financials(df)))
 
 
+def convert_clickstream(df: DataFrame) -> DataFrame:
+    """Clickstream with parsed dates; nothing else changes."""
+    return convert_columns(df, {DATE: _date})
+
+
 def clean_clickstream(df: DataFrame) -> DataFrame:
     """Clickstream with parsed dates and exact repeats dropped; no fills."""
-    return dedup(convert_columns(df, {DATE: _date}))
+    return dedup(convert_clickstream(df))
 
 
 def parse_ledger_dates(df: DataFrame) -> DataFrame:
@@ -356,8 +361,3 @@ def point_in_time_first_loan(spine_keys: DataFrame, first_loan: DataFrame) -> Da
 def spine_keys(attributes_clean: DataFrame) -> DataFrame:
     """Distinct (customer, date) keys of the cleaned spine."""
     return attributes_clean.select(*KEYS).distinct()
-
-
-def read_sources(spark: SparkSession, reader, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Load each named source with ``reader(spark, path)``."""
-    return {name: reader(spark, path) for name, path in paths.items()}

@@ -8,6 +8,7 @@ group into one task or onto the driver.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -194,12 +195,22 @@ def repeated_installments(ledger: DataFrame, keys: Sequence[str] = ("loan_id", "
     return per_key.where(F.col("row_count") >= 2)
 
 
+PROFILE_FEATURES = 16
+
+
 def feature_profile(df: DataFrame, date_col: str, features: Sequence[str]) -> DataFrame:
     """Per non-NULL date and feature: rows, NULLs, mean, min and max as doubles.
 
-    One wide aggregation per date, then unpivoted, so rows are not multiplied
-    by the number of features before the shuffle.
+    Wide aggregations per date, then unpivoted, so rows are not multiplied by
+    the number of features before the shuffle. Each covers ``PROFILE_FEATURES``
+    features, which keeps its fields few enough for generated code.
     """
+    parts = [_profile(df, date_col, features[at:at + PROFILE_FEATURES])
+             for at in range(0, len(features), PROFILE_FEATURES)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _profile(df: DataFrame, date_col: str, features: Sequence[str]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("row_count")]
     for i, c in enumerate(features):
         v = F.col(c).cast("double")

@@ -73,22 +73,6 @@ SOURCE_TABLES = {
     "loan_daily": "loan_daily",
 }
 
-GOLD_COLUMNS = [
-    "Customer_ID", "snapshot_date",
-    "Age_imputed", "Age_missing",
-    "debt_to_income", "loan_to_income",
-    "has_loans", "has_overdue", "high_utilization",
-    "session_sum",
-    *FE_COLUMNS,
-    "no_clicks",
-    "days_since_first_loan",
-    "hist_bucket_idx",
-    "Type_of_Loan_clean_idx",
-    "Credit_Mix_idx",
-    "Payment_of_Min_Amount_idx",
-    "Payment_Behaviour_idx",
-]
-
 GOLD_SCHEMA = schema_of(
     "Customer_ID string, snapshot_date date, Age_imputed double, Age_missing int, "
     "debt_to_income double, loan_to_income double, has_loans int, has_overdue int, "
@@ -97,3 +81,5 @@ GOLD_SCHEMA = schema_of(
     + ", no_clicks int, days_since_first_loan int, hist_bucket_idx double, "
     "Type_of_Loan_clean_idx double, Credit_Mix_idx double, "
     "Payment_of_Min_Amount_idx double, Payment_Behaviour_idx double")
+
+GOLD_COLUMNS = GOLD_SCHEMA.fieldNames()

@@ -7,10 +7,10 @@ from featurelake.streaming.ledger import (
     start_first_loan_stream,
     start_rollup_stream,
 )
-from featurelake.streaming.sinks import read_sink, upsert_partitions
+from featurelake.streaming.sinks import read_latest, write_generation
 
 __all__ = [
-    "read_first_loan", "read_landed_clickstream", "read_rollup", "read_sink",
+    "read_first_loan", "read_landed_clickstream", "read_rollup", "read_latest",
     "start_clickstream_landing", "start_first_loan_stream", "start_rollup_stream",
-    "upsert_partitions",
+    "write_generation",
 ]

@@ -17,6 +17,7 @@ from featurelake.operators import (
     fit_vocabulary,
     index_categories,
     rollup_snapshots,
+    vocabulary_labels,
     vocabulary_sizes,
 )
 
@@ -123,13 +124,13 @@ def test_index_columns_carry_nominal_metadata(spark):
     df = spark.createDataFrame([(v,) for v in ["b", "b", "a", None]], "x string")
     vocab = fit_vocabulary(df, ["x"])
     sizes = vocabulary_sizes(vocab, ["x"])
-    from featurelake.operators import vocabulary_labels
+
     labels = vocabulary_labels(vocab, sizes)
     assert labels == {"x": ["b", "a"]}
     out = index_categories(df, vocab, sizes, labels=labels)
     meta = out.schema["x_idx"].metadata
     assert meta == {"ml_attr": {"type": "nominal", "name": "x_idx", "vals": ["b", "a", "__unknown"]}}
-    assert vocabulary_labels(vocab, sizes, max_labels=1) is None
+    assert vocabulary_labels(vocab, sizes, max_labels=1) == {"x": 2}
 
 
 def test_sorted_ranking_matches_window_ranking(spark):
@@ -152,3 +153,12 @@ def test_median_counts_sentinels_unless_excluded(spark):
     assert exact_quantiles(ages, {"Age": [0.5]})["Age"] == [-1.0]
     assert exact_quantiles(ages.where("Age >= 0"), {"Age": [0.5]})["Age"] == [30.0]
     assert approximate_quantiles(ages, {"Age": [0.5]})["Age"] == [-1.0]
+
+
+def test_large_vocabularies_keep_nominal_metadata(spark):
+    rows = spark.range(100_001).select(F.concat(F.lit("l"), "id").alias("x"))
+    vocabulary = fit_vocabulary(rows, ["x"])
+    sizes = vocabulary_sizes(vocabulary, ["x"])
+    out = index_categories(rows, vocabulary, sizes, labels=vocabulary_labels(vocabulary, sizes))
+    assert out.schema["x_idx"].metadata == {
+        "ml_attr": {"type": "nominal", "name": "x_idx", "num_vals": 100_002}}
