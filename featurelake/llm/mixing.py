@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Up to this many sources their table is broadcast; a longer one is joined by shuffle.
+MAX_BROADCAST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -111,7 +113,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_passes
                    F.col("target") / F.col("source_size"))).otherwise(0).cast("int"))
                .withColumn("blocks", F.ceil(F.col("docs") / per_block).cast("int"))
                .select("source", "source_size", "target", "passes", "blocks").checkpoint())
-    placed = (sized.join(sources, "source", "left")
+    # A source may hold a third of all documents: these aren't shuffled by source.
+    few = sources.count() <= MAX_BROADCAST_SOURCES
+    placed = (sized.join(F.broadcast(sources) if few else sources, "source", "left")
               .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "id"), F.col("blocks")).cast("int")))
 
     # The last pass over a source draws blocks up to its target; the one in which
