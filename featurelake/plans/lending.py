@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -316,6 +316,17 @@ def fit_gold_model(silver: DataFrame, exact: bool = False,
     )
 
 
+def loan_features(loan_amount: str = "total_loan_amount", overdue: str = "total_overdue_amt",
+                  first_loan: str | Column = "first_loan_date") -> dict[str, Column]:
+    """The gold features that come from the ledger, by name."""
+    return {
+        "loan_to_income": ratio(loan_amount, "Annual_Income", EPS),
+        "has_loans": flag(F.col(loan_amount) > 0),
+        "has_overdue": flag(F.col(overdue) > 0),
+        "days_since_first_loan": days_since(DATE, first_loan),
+    }
+
+
 def gold_features(silver: DataFrame, model: GoldModel, point_in_time: bool = False) -> DataFrame:
     """The 37 gold columns for every silver row, with fitted values as literals.
 
@@ -323,9 +334,9 @@ def gold_features(silver: DataFrame, model: GoldModel, point_in_time: bool = Fal
     after the snapshot, so no feature reads a later ledger row.
     """
     age = F.col("Age")
-    first_loan = F.col("first_loan_date")
+    first_loan = "first_loan_date"
     if point_in_time:
-        first_loan = as_of(first_loan, F.col(DATE))
+        first_loan = as_of(F.col(first_loan), F.col(DATE))
     df = zero_fill(silver, FE_COLUMNS).withColumns({
         "Age_missing": flag(age < 0),
         "Age_imputed": F.when(age < 0, F.lit(float(model.age_median)))
@@ -333,13 +344,10 @@ def gold_features(silver: DataFrame, model: GoldModel, point_in_time: bool = Fal
         "no_clicks": all_zero(FE_COLUMNS),
         "session_sum": row_sum(FE_COLUMNS),
         "debt_to_income": ratio("Outstanding_Debt", "Annual_Income", EPS),
-        "loan_to_income": ratio("total_loan_amount", "Annual_Income", EPS),
-        "has_loans": flag(F.col("total_loan_amount") > 0),
-        "has_overdue": flag(F.col("total_overdue_amt") > 0),
         "high_utilization": flag(F.col("Credit_Utilization_Ratio")
                                  > F.lit(float(model.utilization_p90))),
-        "days_since_first_loan": days_since(DATE, first_loan),
         "hist_bucket": bucketize("Credit_History_Age", model.history_cuts),
+        **loan_features(first_loan=first_loan),
     })
     df = index_categories(df, model.vocabulary, model.sizes, labels=model.labels)
     return select_features(df, GOLD_COLUMNS)

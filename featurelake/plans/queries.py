@@ -31,9 +31,10 @@ from featurelake.operators import (
     vocabulary_sizes,
     zero_fill,
 )
-from featurelake.plans import reports
+from featurelake.plans import monitoring, reports
 from featurelake.plans.reference_sql import reference_sql
-from featurelake.plans.jobs import build_gold, read_gold
+from featurelake.plans.jobs import build_gold, load_model, read_gold, save_model
+from featurelake.plans.risk import overdue_risk
 from featurelake.sources.io import write_table
 from featurelake.plans.lending import (
     AGE_PROB,
@@ -304,6 +305,16 @@ def late_ledger_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.late_arrivals(_source(spark, tables_dir, "loan_daily"), lag_days=7)
 
 
+def loan_vintage_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of origination and installment, loans that are and ever were overdue."""
+    return monitoring.vintage_curves(_source(spark, tables_dir, "loan_daily"))
+
+
+def scoring_time_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored loan features against those a run 7 days after the snapshot could have known."""
+    return monitoring.scoring_skew(load_sources(spark, tables_dir), lag_days=7)
+
+
 # ------------------------------------------------------------ quality reports
 
 def duplicate_row_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,6 +418,22 @@ def gold_fit_before_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stored_gold(spark, tables_dir, exact=True, fit_before=FIT_CUTOFF)
 
 
+def gold_model_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model saved before the cutoff against a refit on the snapshots since."""
+    silver = _stored_silver(spark, tables_dir)
+    cutoff = F.lit(FIT_CUTOFF).cast("date")
+    path = fresh_location(spark, "model")
+    save_model(fit_gold_model(silver.where(F.col(DATE) < cutoff), exact=True), path)
+    refit = fit_gold_model(silver.where(F.col(DATE) >= cutoff), exact=True)
+    return monitoring.model_drift(load_model(spark, path), refit)
+
+
+def overdue_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of being overdue next month for every gold row since the cutoff."""
+    gold = _stored_gold(spark, tables_dir, exact=True, fit_before=FIT_CUTOFF, point_in_time=True)
+    return overdue_risk(gold, loan_snapshot_rollup(spark, tables_dir), FIT_CUTOFF)
+
+
 def _quantile_row(spark, tables_dir, exact) -> DataFrame:
     silver = _stored_silver(spark, tables_dir)
     stats = fit_statistics(silver, exact=exact)

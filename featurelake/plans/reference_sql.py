@@ -525,6 +525,83 @@ SELECT d AS snapshot_date, count(*) AS row_count,
 FROM l GROUP BY d"""
 
 
+LOAN_VINTAGE_CURVES_SQL = f"""
+WITH start AS (SELECT loan_id, date_trunc('month', min({_date('loan_start_date')}))::DATE AS vintage
+               FROM loan_daily GROUP BY loan_id),
+latest AS (SELECT loan_id, installment_num, overdue_amt FROM loan_daily
+           QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY loan_id, installment_num)),
+inst AS (SELECT loan_id, installment_num, max(overdue_amt) AS amt FROM latest GROUP BY ALL),
+first_overdue AS (SELECT loan_id, min(installment_num) AS since FROM inst WHERE amt > 0
+                  GROUP BY loan_id)
+SELECT vintage, installment_num, count(*) AS loans,
+       count(*) FILTER (WHERE amt > 0) AS overdue_loans,
+       count(*) FILTER (WHERE since <= installment_num) AS ever_overdue_loans,
+       count(*) FILTER (WHERE since <= installment_num) / count(*) AS ever_overdue_rate,
+       sum(amt) AS overdue_amt
+FROM inst JOIN start USING (loan_id) LEFT JOIN first_overdue USING (loan_id)
+GROUP BY vintage, installment_num"""
+
+_SKEW_FEATURES = {  # final and scored value of every loan feature
+    "loan_to_income": ("total_loan_amount / nullif(Annual_Income + 1e-9, 0)",
+                       "known_amt / nullif(Annual_Income + 1e-9, 0)"),
+    "has_loans": ("(coalesce(total_loan_amount, 0) > 0)::INTEGER",
+                  "(coalesce(known_amt, 0) > 0)::INTEGER"),
+    "has_overdue": ("(coalesce(total_overdue_amt, 0) > 0)::INTEGER",
+                    "(coalesce(known_overdue, 0) > 0)::INTEGER"),
+    "days_since_first_loan": ("snapshot_date - first_loan_date", "snapshot_date - known_first"),
+}
+
+_SKEW_LONG = "\n  UNION ALL\n".join(
+    f"  SELECT snapshot_date, '{name}' AS feature, ({final})::DOUBLE AS f, ({scored})::DOUBLE AS s "
+    "FROM both_known" for name, (final, scored) in _SKEW_FEATURES.items())
+
+SCORING_TIME_SKEW_SQL = f"""WITH {SILVER_CTE},
+keys AS (SELECT DISTINCT Customer_ID, snapshot_date FROM silver WHERE snapshot_date IS NOT NULL),
+known AS (
+  SELECT k.Customer_ID, k.snapshot_date, min(l.snapshot_date) AS known_first,
+         sum(l.loan_amt) FILTER (WHERE l.snapshot_date = k.snapshot_date) AS known_amt,
+         sum(l.overdue_amt) FILTER (WHERE l.snapshot_date = k.snapshot_date) AS known_overdue
+  FROM keys k JOIN ledger l ON l.Customer_ID = k.Customer_ID
+   AND epoch_us(l.ingested_at) <= epoch_us(k.snapshot_date::TIMESTAMP) + 7 * 86400000000
+  GROUP BY ALL),
+both_known AS (SELECT * FROM silver LEFT JOIN known USING (Customer_ID, snapshot_date)
+               WHERE snapshot_date IS NOT NULL),
+long AS (
+{_SKEW_LONG})
+SELECT snapshot_date, feature, count(*) AS row_count,
+       count(*) FILTER (WHERE (f IS NULL) <> (s IS NULL)
+                        OR abs(f - s) > 1e-9 * greatest(abs(f), abs(s))) AS changed_rows,
+       avg(s) AS scored_mean, avg(f) AS final_mean
+FROM long GROUP BY snapshot_date, feature"""
+
+
+def _fit_sql(where: str) -> str:
+    """Values and shares of the model fitted on some silver rows, one row per item and label."""
+    values = " UNION ALL ".join(
+        f"SELECT '{c}' AS item, NULL::VARCHAR AS label, {c} AS value, NULL::DOUBLE AS share FROM stats"
+        for c in ("age_median", "utilization_p90", "history_q25", "history_q50", "history_q75"))
+    return f"""(WITH part AS (SELECT * FROM silver WHERE {where}), {_stats_cte('part')},
+bucketed AS (SELECT *, {_bucket('Credit_History_Age')} AS hist_bucket FROM part),
+{_vocabulary_cte('bucketed')}
+{values} UNION ALL
+SELECT column_name, label, label_index,
+       label_count / sum(label_count) OVER (PARTITION BY column_name) FROM vocab)"""
+
+
+GOLD_MODEL_DRIFT_SQL = f"""WITH {SILVER_CTE},
+saved AS {_fit_sql("snapshot_date < DATE '2024-07-01'")},
+refit AS {_fit_sql("snapshot_date >= DATE '2024-07-01'")},
+pairs AS (
+  SELECT coalesce(s.item, r.item) AS item, coalesce(s.label, r.label) AS label,
+         s.value AS saved_value, r.value AS refit_value, s.share AS s, r.share AS r
+  FROM saved s FULL JOIN refit r ON s.item = r.item AND s.label IS NOT DISTINCT FROM r.label)
+SELECT item, label, saved_value, refit_value, refit_value - saved_value AS value_change,
+       CASE WHEN label IS NOT NULL THEN coalesce(s, 0) END AS saved_share,
+       CASE WHEN label IS NOT NULL THEN coalesce(r, 0) END AS refit_share,
+       CASE WHEN label IS NOT NULL THEN coalesce(r, 0) - coalesce(s, 0) END AS share_change
+FROM pairs"""
+
+
 def reference_sql(name: str) -> str | None:
     """The SQL kept for query ``name``, or None when its result is not fixed."""
     return globals().get(f"{name.upper()}_SQL")

@@ -50,6 +50,9 @@ QUERIES = {
     "gold_date_range_read": q.gold_date_range_read,
     "ledger_repeat_report": q.ledger_repeat_report,
     "late_ledger_arrivals": q.late_ledger_arrivals,
+    "loan_vintage_curves": q.loan_vintage_curves,
+    "scoring_time_skew": q.scoring_time_skew,
+    "gold_model_drift": q.gold_model_drift,
 }
 
 
@@ -65,7 +68,8 @@ def test_query_matches_reference_sql(spark, tables_dir, name):
 
 
 @pytest.mark.parametrize("name", ["silver_feature_store", "gold_feature_store_exact",
-                                  "duplicate_row_report", "orphan_source_keys"])
+                                  "duplicate_row_report", "orphan_source_keys",
+                                  "loan_vintage_curves", "scoring_time_skew", "gold_model_drift"])
 def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     if not os.path.exists(f"{odd}/feature_attributes.parquet"):
