@@ -25,6 +25,9 @@ def main(argv: list[str] | None = None) -> None:
                           help=f"path of the {name} CSV export")
     full.add_argument("--output", required=True, help="root folder of the stored layers")
     full.add_argument("--exact", action="store_true", help="exact instead of sketch quantiles")
+    full.add_argument("--as-text", action="store_true",
+                      help="accept changed headers and junk in numeric columns")
+    full.add_argument("--multi-line", action="store_true", help="accept values that span lines")
     gold = sub.add_parser("gold", help="gold from an existing silver table")
     gold.add_argument("--silver", required=True)
     gold.add_argument("--gold", required=True)
@@ -38,7 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "refresh":
         paths = {n: getattr(args, n) for n in ("attributes", "financials", "clickstream",
                                                "loan_daily")}
-        jobs.refresh(spark, paths, args.output, exact=args.exact)
+        jobs.refresh(spark, paths, args.output, exact=args.exact,
+                     multi_line=args.multi_line, as_text=args.as_text)
     else:
         jobs.build_gold(spark, args.silver, args.gold, exact=args.exact,
                         fit_before=args.fit_before, point_in_time=args.point_in_time)

@@ -23,6 +23,7 @@ from featurelake.operators.vocabulary import (
 from featurelake.plans.lending import (
     DATE,
     GoldModel,
+    as_declared,
     build_silver,
     fit_gold_model,
     gold_features,
@@ -62,19 +63,20 @@ class Layout:
 
 
 def ingest_raw(spark: SparkSession, csv_path: str, output_path: str,
-               schema=None) -> None:
+               schema=None, multi_line: bool = False, as_text: bool = False) -> None:
     """Land one CSV export as a bronze Parquet table, adding and changing nothing.
 
-    With a declared ``schema`` the CSV is read once; the write replaces any
-    earlier bronze table.
+    With a declared ``schema``, or ``as_text``, the CSV is read once; the write
+    replaces any earlier bronze table.
     """
-    write_table(read_csv(spark, csv_path, schema), output_path)
+    write_table(read_csv(spark, csv_path, schema, multi_line, as_text), output_path)
 
 
 def clean_and_join(spark: SparkSession, bronze_paths: Mapping[str, str],
                    silver_path: str) -> None:
     """Build the silver table from the four bronze tables and replace it."""
-    raw = {name: read_table(spark, bronze_paths[name]) for name in SOURCES}
+    raw = {name: as_declared(read_table(spark, bronze_paths[name]), SOURCE_SCHEMAS[name])
+           for name in SOURCES}
     write_table(build_silver(raw), silver_path)
 
 
@@ -137,7 +139,8 @@ def load_model(spark: SparkSession, path: str) -> GoldModel:
     )
 
 
-def ingest_all(spark: SparkSession, csv_paths: Mapping[str, str], layout: Layout) -> None:
+def ingest_all(spark: SparkSession, csv_paths: Mapping[str, str], layout: Layout,
+               multi_line: bool = False, as_text: bool = False) -> None:
     """Land the four exports concurrently.
 
     The ingests share nothing, so their Spark jobs are submitted from
@@ -147,21 +150,24 @@ def ingest_all(spark: SparkSession, csv_paths: Mapping[str, str], layout: Layout
     """
     with ThreadPoolExecutor(max_workers=len(SOURCES)) as pool:
         futures = [pool.submit(ingest_raw, spark, csv_paths[name], layout.bronze(name),
-                               SOURCE_SCHEMAS[name]) for name in SOURCES]
+                               None if as_text else SOURCE_SCHEMAS[name], multi_line, as_text)
+                   for name in SOURCES]
     for future in futures:
         future.result()
 
 
 def refresh(spark: SparkSession, csv_paths: Mapping[str, str], output_root: str,
-            exact: bool = False) -> DataFrame:
+            exact: bool = False, multi_line: bool = False, as_text: bool = False) -> DataFrame:
     """Full refresh: four CSV exports to bronze, silver and gold under ``output_root``.
 
     Every layer is stored before the next starts and fully replaced, so a
     run that stopped part-way is repaired by running again: nothing of it
-    survives as extra rows, partitions or files. Returns gold as read back.
+    survives as extra rows, partitions or files. ``as_text`` accepts exports
+    whose headers changed or whose numeric columns hold other text, and
+    ``multi_line`` values that span lines. Returns gold as read back.
     """
     layout = Layout(output_root)
-    ingest_all(spark, csv_paths, layout)
+    ingest_all(spark, csv_paths, layout, multi_line, as_text)
     clean_and_join(spark, {n: layout.bronze(n) for n in SOURCES}, layout.silver)
     model = build_gold(spark, layout.silver, layout.gold, exact=exact)
     save_model(model, layout.model)

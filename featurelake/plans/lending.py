@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from featurelake.functions import (
     all_zero,
@@ -113,6 +113,20 @@ def _double(c, t):
 
 # ---------------------------------------------------------------- cleaning
 
+def as_declared(df: DataFrame, declared: StructType) -> DataFrame:
+    """An export's declared columns in their order, then any it gained, unchanged.
+
+    Columns that landed as text get their declared type, with NULL for cells
+    that don't fit it. Those that cleaning parses from text by its own rules stay.
+    """
+    parsed_later = {*FINANCIAL_INT_COLUMNS, *FINANCIAL_DOUBLE_COLUMNS}
+    found = dict(df.dtypes)
+    known = [F.col(f.name) if f.name in parsed_later
+             or found.get(f.name) == f.dataType.simpleString()
+             else F.col(f.name).try_cast(f.dataType).alias(f.name) for f in declared]
+    return df.select(*known, *(c for c in df.columns if c not in declared.fieldNames()))
+
+
 def convert_attributes(df: DataFrame) -> DataFrame:
     """Type the attributes export: date, integer Age, placeholder occupations NULL."""
     return convert_columns(df, {

@@ -16,11 +16,12 @@ from pyspark.sql.types import StructType
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
-             multi_line: bool = False) -> DataFrame:
+             multi_line: bool = False, as_text: bool = False) -> DataFrame:
     """Read comma-separated text with a header row.
 
     With ``schema`` the file is read once and typed as declared. Without it
-    Spark infers types, which costs a second full pass. An empty unquoted
+    Spark infers types, which costs a second full pass. ``as_text`` keeps every
+    cell as delivered, under whatever columns the header names. An empty unquoted
     field is NULL and a quoted empty field is empty text; values are not
     trimmed. Files are split across tasks; ``multi_line=True`` allows quoted
     values that span lines, at the price of reading each file in one task.
@@ -34,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
     if schema is None:
-        reader = reader.option("inferSchema", True)
+        reader = reader.option("inferSchema", not as_text)
     else:
         reader = reader.schema(schema).option("enforceSchema", False)
     return reader.csv(path)

@@ -1,5 +1,7 @@
 """CSV landing keeps values exactly (made-up rows)."""
 
+from featurelake.plans import jobs
+from featurelake.plans.lending import as_declared
 from featurelake.sources.io import read_csv
 from featurelake.sources.schemas import schema_of
 
@@ -19,3 +21,16 @@ def test_csv_null_empty_quotes_and_spaces(spark, tmp_path):
     got = {r.id: (r.text, r.n) for r in df.collect()}
     assert got == {1: (None, 5), 2: ("", 6), 3: ("a, b", None), 4: ('say "hi"', 7),
                    5: (" Doctor ", 8), 6: ("34_", 9)}
+
+
+def test_changed_exports_land_as_delivered_and_keep_their_types(spark, tmp_path):
+    """Columns reordered and added, a dirty number and a value over two lines, made up here."""
+    export = tmp_path / "export.csv"
+    export.write_text('Region,fe_1,Customer_ID\n"north\nwest",7_,A\n,8,B\n')
+    jobs.ingest_raw(spark, str(export), str(tmp_path / "bronze"), multi_line=True, as_text=True)
+    bronze = spark.read.parquet(str(tmp_path / "bronze"))
+    assert sorted(map(tuple, bronze.collect()), key=lambda r: r[2]) == [
+        ("north\nwest", "7_", "A"), (None, "8", "B")]
+    typed = as_declared(bronze, schema_of("Customer_ID string, fe_1 bigint"))
+    assert typed.dtypes == [("Customer_ID", "string"), ("fe_1", "bigint"), ("Region", "string")]
+    assert sorted(map(tuple, typed.collect())) == [("A", None, "north\nwest"), ("B", 8, None)]
