@@ -164,6 +164,13 @@ def clean_clickstream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ features
 
+def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once and read back, for queries that fit on it before they use it."""
+    path = fresh_location(spark, name)
+    write_table(df, path)
+    return read_table(spark, path)
+
+
 def _impute_age(df: DataFrame, median: float) -> DataFrame:
     age = F.col("Age")
     return df.select(ENTITY, DATE, "Age", flag(age < 0).alias("Age_missing"),
@@ -173,14 +180,14 @@ def _impute_age(df: DataFrame, median: float) -> DataFrame:
 
 def impute_age_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age flagged when negative and imputed with the median over all rows."""
-    spine = clean_attributes(spark, tables_dir)
+    spine = _stored(spark, clean_attributes(spark, tables_dir).select(*KEYS, "Age"), "ages")
     m = exact_quantiles(spine, {"Age": [AGE_PROB]})["Age"][0]
     return _impute_age(spine, m)
 
 
 def impute_age_median_valid_only(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Age flagged when negative and imputed with the median of valid ages."""
-    spine = clean_attributes(spark, tables_dir)
+    spine = _stored(spark, clean_attributes(spark, tables_dir).select(*KEYS, "Age"), "ages")
     m = exact_quantiles(spine.where(F.col("Age") >= 0), {"Age": [AGE_PROB]})["Age"][0]
     return _impute_age(spine, m)
 
@@ -209,7 +216,8 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_utilization_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Utilisation strictly above the table's exact 0.9 quantile."""
-    fin = clean_financials(spark, tables_dir)
+    fin = _stored(spark, clean_financials(spark, tables_dir)
+                  .select(*KEYS, "Credit_Utilization_Ratio"), "utilization")
     u = exact_quantiles(fin, {"Credit_Utilization_Ratio": [UTILIZATION_PROB]})
     u = u["Credit_Utilization_Ratio"][0]
     return fin.select(ENTITY, DATE, "Credit_Utilization_Ratio",
@@ -224,14 +232,17 @@ def _history_cuts(fin: DataFrame) -> list[float]:
 
 def credit_history_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit-history length in four bins cut at the exact quartiles."""
-    fin = clean_financials(spark, tables_dir)
+    fin = _stored(spark, clean_financials(spark, tables_dir)
+                  .select(*KEYS, "Credit_History_Age"), "history")
     cuts = _history_cuts(fin)
     return fin.select(ENTITY, DATE, "Credit_History_Age",
                       bucketize("Credit_History_Age", cuts).alias("hist_bucket"))
 
 
 def _financials_with_bucket(spark, tables_dir) -> DataFrame:
-    fin = clean_financials(spark, tables_dir)
+    labels = [c for c in CATEGORICAL_COLUMNS if c != "hist_bucket"]  # that one is added here
+    fin = _stored(spark, clean_financials(spark, tables_dir)
+                  .select(*KEYS, "Credit_History_Age", *labels), "categories")
     return with_history_bucket(fin, _history_cuts(fin))
 
 
@@ -370,9 +381,7 @@ def spine_coverage_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ layers
 
 def _stored_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path = fresh_location(spark, "silver")
-    write_table(build_silver(load_sources(spark, tables_dir)), path)
-    return read_table(spark, path)
+    return _stored(spark, build_silver(load_sources(spark, tables_dir)), "silver")
 
 
 def silver_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
