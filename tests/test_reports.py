@@ -25,3 +25,15 @@ def test_repeated_installments(spark):
     got = {(r.loan_id, r.installment_num): (r.row_count, r.distinct_rows, r.overdue_amt_sum)
            for r in reports.repeated_installments(df.drop("landed")).collect()}
     assert got == {("L1", 1): (3, 2, 20.0), ("L2", 1): (2, 2, 7.0)}
+
+
+def test_late_arrivals_count_rows_that_landed_after_the_lag(spark):
+    rows = [("2024-01-01", "2024-01-08 00:00:00"), ("2024-01-01", "2024-01-08 00:00:01"),
+            ("2024-01-01", "2024-01-02 00:00:00"), ("2024-02-01", "2024-02-02 00:00:00"),
+            ("soon", "2024-02-02 00:00:00")]
+    df = (spark.createDataFrame(rows, "snapshot_date string, landed string")
+          .selectExpr("snapshot_date", "timestamp(landed) AS ingested_at"))
+    got = {str(r.snapshot_date): (r.row_count, r.late_rows, r.max_delay_seconds)
+           for r in reports.late_arrivals(df, lag_days=7).collect()}
+    assert got == {"2024-01-01": (3, 1, 7 * 86400 + 1), "2024-02-01": (1, 0, 86400),
+                   "None": (1, 0, None)}
