@@ -12,6 +12,7 @@ from featurelake.operators.tables import (
     convert_columns,
     dedup,
     fill_defaults,
+    latest_versions,
     melt,
     select_features,
     zero_fill,
@@ -28,7 +29,7 @@ from featurelake.operators.vocabulary import (
 __all__ = [
     "ColumnClashError", "EmptyColumnError", "VOCABULARY_SCHEMA", "approximate_quantiles",
     "as_of", "convert_columns", "dedup", "enrich", "exact_quantiles", "fill_defaults",
-    "first_seen", "fit_vocabulary", "index_categories", "melt", "quantiles",
-    "nominal_metadata", "rollup_snapshots", "select_features", "vocabulary_labels",
+    "first_seen", "fit_vocabulary", "index_categories", "latest_versions", "melt",
+    "quantiles", "nominal_metadata", "rollup_snapshots", "select_features", "vocabulary_labels",
     "vocabulary_sizes", "zero_fill",
 ]

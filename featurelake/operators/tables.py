@@ -20,6 +20,17 @@ def dedup(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def latest_versions(df: DataFrame, keys: Sequence[str], version_col: str) -> DataFrame:
+    """The rows of every key that hold its largest ``version_col``, all of them if several do.
+
+    Keys with a NULL and rows without a version are left out. The largest
+    versions are found by a pre-aggregated group, so a hot key is not sorted in
+    one task.
+    """
+    newest = df.groupBy(*keys).agg(F.max(version_col).alias(version_col))
+    return df.join(newest, [*keys, version_col], "left_semi")
+
+
 def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     """Replace NULLs per column with the given value (NaN too, for doubles)."""
     missing = [c for c in defaults if c not in df.columns]

@@ -17,7 +17,7 @@ from __future__ import annotations
 # --------------------------------------------------------------- value rules
 
 
-def _date(c: str) -> str:
+def parsed_date(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN try_strptime({c}, '%Y-%m-%d')::DATE END")
 
@@ -62,7 +62,7 @@ CLEAN_ATTRIBUTES_CTE = f"""
 attr_conv AS (
   SELECT Customer_ID, Name, {_int('Age')} AS Age, SSN,
          CASE WHEN regexp_full_match(Occupation, '_+') THEN NULL ELSE Occupation END AS Occupation,
-         {_date('snapshot_date')} AS snapshot_date
+         {parsed_date('snapshot_date')} AS snapshot_date
   FROM feature_attributes),
 attr_clean AS (
   SELECT Customer_ID, Name, coalesce(Age, -1) AS Age, SSN,
@@ -110,7 +110,7 @@ fin_conv AS (
          {_fin_double('Amount_invested_monthly')} AS Amount_invested_monthly,
          Payment_Behaviour,
          {_fin_double('Monthly_Balance')} AS Monthly_Balance,
-         {_date('snapshot_date')} AS snapshot_date
+         {parsed_date('snapshot_date')} AS snapshot_date
   FROM feature_financials),
 fin_clean AS (
   SELECT Customer_ID,
@@ -133,12 +133,12 @@ fin_clean AS (
 
 CLEAN_CLICKSTREAM_CTE = f"""
 click_clean AS (
-  SELECT DISTINCT Customer_ID, {FE_LIST}, {_date('snapshot_date')} AS snapshot_date
+  SELECT DISTINCT Customer_ID, {FE_LIST}, {parsed_date('snapshot_date')} AS snapshot_date
   FROM feature_clickstream)"""
 
 LEDGER_CTE = f"""
 ledger AS (
-  SELECT * REPLACE ({_date('snapshot_date')} AS snapshot_date) FROM loan_daily),
+  SELECT * REPLACE ({parsed_date('snapshot_date')} AS snapshot_date) FROM loan_daily),
 rollup AS (
   SELECT Customer_ID, snapshot_date, sum(loan_amt) AS total_loan_amount,
          sum(overdue_amt) AS total_overdue_amt, max(balance) AS max_balance,
@@ -256,7 +256,7 @@ SELECT * FROM ({_gold_select('bucketed', point_in_time)}) WHERE {row_where}"""
 
 PARSE_SNAPSHOT_DATE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS source_table, Customer_ID, snapshot_date AS raw_date, "
-    f"{_date('snapshot_date')} AS snapshot_date FROM {t}"
+    f"{parsed_date('snapshot_date')} AS snapshot_date FROM {t}"
     for t in ("feature_attributes", "feature_financials", "feature_clickstream", "loan_daily"))
 
 CAST_INT_COLUMNS_SQL = (
@@ -457,7 +457,7 @@ FROM k GROUP BY k.snapshot_date"""
 
 ORPHAN_SOURCE_KEYS_SQL = f"""WITH {CLEAN_ATTRIBUTES_CTE}
 """ + "\nUNION ALL\n".join(f"""SELECT '{t}' AS source_table, Customer_ID, d AS snapshot_date, count(*) AS row_count
-FROM (SELECT Customer_ID, {_date('snapshot_date')} AS d FROM {t}) s
+FROM (SELECT Customer_ID, {parsed_date('snapshot_date')} AS d FROM {t}) s
 WHERE NOT EXISTS (SELECT 1 FROM attr_clean a WHERE a.Customer_ID = s.Customer_ID
                   AND a.snapshot_date IS NOT NULL AND a.snapshot_date = s.d)
 GROUP BY Customer_ID, d""" for t in ("feature_financials", "feature_clickstream", "loan_daily"))
@@ -477,16 +477,16 @@ def _quality(table: str, col: str, rule: str) -> str:
 
 RAW_VALUE_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
     _quality("feature_attributes", "Age", _int("Age")),
-    _quality("feature_attributes", "snapshot_date", _date("snapshot_date")),
-    _quality("feature_financials", "snapshot_date", _date("snapshot_date")),
+    _quality("feature_attributes", "snapshot_date", parsed_date("snapshot_date")),
+    _quality("feature_financials", "snapshot_date", parsed_date("snapshot_date")),
     *[_quality("feature_financials", c, _double(c)) for c in
       ("Annual_Income", "Monthly_Inhand_Salary", "Outstanding_Debt", "Amount_invested_monthly",
        "Monthly_Balance")],
     *[_quality("feature_financials", c, _int(c)) for c in FIN_INT_TEXT],
     _quality("feature_financials", "Credit_History_Age", _years("Credit_History_Age")),
-    _quality("feature_clickstream", "snapshot_date", _date("snapshot_date")),
-    _quality("loan_daily", "snapshot_date", _date("snapshot_date")),
-    _quality("loan_daily", "loan_start_date", _date("loan_start_date")),
+    _quality("feature_clickstream", "snapshot_date", parsed_date("snapshot_date")),
+    _quality("loan_daily", "snapshot_date", parsed_date("snapshot_date")),
+    _quality("loan_daily", "loan_start_date", parsed_date("loan_start_date")),
 ])
 
 
@@ -518,7 +518,7 @@ SELECT g.loan_id, g.installment_num, g.row_count, d.distinct_rows, g.first_inges
 FROM g JOIN d USING (loan_id, installment_num)"""
 
 LATE_LEDGER_ARRIVALS_SQL = f"""
-WITH l AS (SELECT {_date('snapshot_date')} AS d, epoch_us(ingested_at) AS landed FROM loan_daily)
+WITH l AS (SELECT {parsed_date('snapshot_date')} AS d, epoch_us(ingested_at) AS landed FROM loan_daily)
 SELECT d AS snapshot_date, count(*) AS row_count,
        count(*) FILTER (WHERE landed > epoch_us(d::TIMESTAMP) + 7 * 86400000000) AS late_rows,
        floor((max(landed) - epoch_us(d::TIMESTAMP)) / 1000000)::BIGINT AS max_delay_seconds
@@ -526,7 +526,7 @@ FROM l GROUP BY d"""
 
 
 LOAN_VINTAGE_CURVES_SQL = f"""
-WITH start AS (SELECT loan_id, date_trunc('month', min({_date('loan_start_date')}))::DATE AS vintage
+WITH start AS (SELECT loan_id, date_trunc('month', min({parsed_date('loan_start_date')}))::DATE AS vintage
                FROM loan_daily GROUP BY loan_id),
 latest AS (SELECT loan_id, installment_num, overdue_amt FROM loan_daily
            QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY loan_id, installment_num)),

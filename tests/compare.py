@@ -5,16 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-SOURCE_TABLES = ("feature_attributes", "feature_financials", "feature_clickstream", "loan_daily")
-
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SOURCE_TABLES:
+    for t in (file.stem for file in Path(tables_dir).glob("*.parquet")):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

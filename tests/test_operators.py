@@ -16,6 +16,7 @@ from featurelake.operators import (
     fill_defaults,
     fit_vocabulary,
     index_categories,
+    latest_versions,
     rollup_snapshots,
     vocabulary_labels,
     vocabulary_sizes,
@@ -162,3 +163,11 @@ def test_large_vocabularies_keep_nominal_metadata(spark):
     out = index_categories(rows, vocabulary, sizes, labels=vocabulary_labels(vocabulary, sizes))
     assert out.schema["x_idx"].metadata == {
         "ml_attr": {"type": "nominal", "name": "x_idx", "num_vals": 100_002}}
+
+
+def test_latest_versions_keep_ties_and_drop_null_keys(spark):
+    rows = [("a", 1, "old"), ("a", 2, "new"), ("a", 2, "tied"), ("b", None, "undated"),
+            ("b", 1, "only"), (None, 5, "no key")]
+    df = spark.createDataFrame(rows, "k string, version int, v string")
+    assert {r.v for r in latest_versions(df, ["k"], "version").collect()} == {"new", "tied", "only"}
+    assert latest_versions(df.where("false"), ["k"], "version").count() == 0
