@@ -17,6 +17,7 @@ from featurelake.streaming import (
     start_first_loan_stream,
     start_rollup_stream,
 )
+from featurelake.streaming import sinks
 
 
 def _ledger_rows():
@@ -66,6 +67,29 @@ def test_rollup_and_first_loan_streams(spark, tmp_path):
     _same(read_first_loan(spark, str(tmp_path / "first")), first_loan_dates(batch_rollup))
 
 
+def test_merged_generations_read_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
+    path = str(tmp_path / "table")
+    schema = "k string, v int, part int"
+    expected = {}
+    for batch in range(6):
+        rows = [(k, batch * 10 + i, len(k)) for k in (f"k{batch % 4}", "hot") for i in range(2)]
+        df = spark.createDataFrame(rows, schema)
+        for _ in range(2 if batch == 4 else 1):  # one batch is replayed after its merge
+            sinks.write_generation(df, path, batch, "part", ["k"])
+        expected |= {k: {v for key, v, _ in rows if key == k} for k, _, _ in rows}
+    latest = sinks.read_latest(spark, path, df.schema, ["k"])
+    found = {}
+    for r in latest.collect():
+        found.setdefault(r.k, set()).add(r.v)
+    assert found == expected and latest.count() == 2 * len(expected)
+    files = sinks.read_generations(spark, path, df.schema).select(F.input_file_name()).distinct()
+    folders = {r[0].split("/part=")[0].rsplit("/", 1)[1] for r in files.collect()}
+    assert folders == {"until=3", "generation=4", "generation=5"}
+    before = sinks.read_latest(spark, path, df.schema, ["k"], before=3).where("k = 'hot'")
+    assert {r.v for r in before.collect()} == {20, 21}
+
+
 def test_clickstream_landing_keeps_each_row_once(spark, tmp_path):
     base = [("CUS_0xa", *([1] * 20), "2023-01-01"), ("CUS_0xa", *([2] * 20), "2023-01-01"),
             ("CUS_0xb", *([None] * 20), "2023-02-01"), ("CUS_0xc", *([0] * 20), "01/01/2023")]
