@@ -138,15 +138,19 @@ class Windows:
         starts = self.starts.astype(np.uint64)
         self.anchors = (starts + (least[self.starts] - starts & PLACE)).astype(np.int64)
 
+    def places(self) -> np.ndarray:
+        """Where the anchors are, each once and in order."""
+        return self.anchors[np.diff(self.anchors, prepend=-1) != 0]
+
     def may_repeat(self, alone: Iterable[np.ndarray | None]) -> tuple[np.ndarray, np.ndarray]:
         """Starts and names of the windows whose anchor's name occurs elsewhere too.
 
-        ``alone`` has for each text the positions of anchors whose name doesn't.
+        ``alone`` has for each text the names of anchors that don't. Such a name
+        stands for one place in the corpus, so all texts can be held against all names.
         """
-        shared = np.ones(len(self.names), bool)
-        for offset, places in zip(self.offsets, alone):
-            if places is not None:
-                shared[places + offset] = False
+        names = np.concatenate([np.zeros(0, np.int64), *(own for own in alone if own is not None)])
+        shared, places = np.ones(len(self.names), bool), self.places()
+        shared[places] = ~np.isin(self.border_names[places].view(np.int64), names)
         starts = self.starts[shared[self.anchors]]
         if not len(starts):
             return starts, starts
@@ -196,34 +200,31 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, id_col: st
     them. Returns all columns, the text without those words, and two counts:
     words before and words removed (columns of these names are replaced). Texts
     without repeats stay as they are, to the letter; NULL stays NULL and counts
-    0. Ids are integers. Rows that share an id count as one document: what they
-    repeat of each other at the same place stays. A row without an id is left
-    whole and not compared.
+    0. Ids are integers. Between rows that share an id none is earlier: what they
+    repeat of each other stays. A row without an id is left whole and not compared.
     """
     if window_words < LEAST_WINDOW:
         raise ValueError(f"remove_repeated_passages: windows need {LEAST_WINDOW} words or more")
     window = window_words
-    # One projection serves every step below, so that texts are shuffled once.
+    # One projection serves every step below, so that texts are shuffled once. Rows
+    # without an id are spread by their text; what they meet there changes nothing.
     keyed = docs.withColumns({"_known": F.col(id_col).isNotNull(), "_text": F.col(text_col),
-                              "_id": F.coalesce(F.col(id_col).cast("long"), F.lit(0))}
+                              "_id": F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))}
                              ).drop(text_col)
 
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first, counts, names in named_words(batch["_text"]):
                 found = Windows(counts, names, window)
-                anchors = found.anchors[np.diff(found.anchors, prepend=-1) != 0]
-                text = found.text[anchors]
-                yield pd.DataFrame({"name": found.border_names[anchors].view(np.int64),
-                                    "id": batch["_id"].to_numpy()[first + text],
-                                    "position": (anchors - found.offsets[text]).astype(np.int32)})
+                places = found.places()
+                yield pd.DataFrame({"name": found.border_names[places].view(np.int64),
+                                    "id": batch["_id"].to_numpy()[first + found.text[places]]})
 
-    # With one row of a name, the XOR over its rows is that row.
+    # With one row of a name, the XOR over its rows' ids is that row's.
     alone = (keyed.where("_known").select("_id", "_text")
-             .mapInPandas(named, "name long, id long, position int").groupBy("name")
-             .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("id").alias("_id"),
-                  F.bit_xor("position").alias("position"))
-             .where("n = 1").groupBy("_id").agg(F.collect_list("position").alias("_alone")))
+             .mapInPandas(named, "name long, id long").groupBy("name")
+             .agg(F.count(F.lit(1)).alias("n"), F.bit_xor("id").alias("_id"))
+             .where("n = 1").groupBy("_id").agg(F.collect_list("name").alias("_alone")))
     marked = keyed.join(alone, "_id", "left")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

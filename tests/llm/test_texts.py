@@ -72,6 +72,19 @@ def test_rows_without_id_stay_whole(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0), (0, 0), (1, 0), (2, 30)]
 
 
+def test_shared_and_missing_ids_hide_no_repeats(spark):
+    fresh = iter(range(10_000))
+    words = lambda n: " ".join(f"w{next(fresh)}" for _ in range(n))
+    passage = words(60)
+    rows = [(0, words(400)), (None, words(3)), (None, words(25)), (1, passage), (2, words(300)), (2, passage),
+            (3, f"{words(5)} {passage}"), (None, passage), (4, passage), (4, words(90))]
+    docs = spark.createDataFrame([(i, t, str(k)) for k, (i, t) in enumerate(rows)], DOCS).coalesce(1)
+    found = substrings.remove_repeated_passages(docs).collect()
+    removed = {int(r.score): r.n_removed for r in found}
+    assert removed == {k: 60 * (k in (5, 6, 8)) for k in range(len(rows))}
+    assert all(r.text == rows[int(r.score)][1] for r in found if not r.n_removed)
+
+
 def test_languages_are_told_apart(spark):
     random = np.random.default_rng(6)
     stems = {"aa": ["bado", "keni", "lumo"], "bb": ["schtr", "pfung", "kreit"]}
