@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns what it kept. Its
 result is stored before the next stage reads it, so a lost executor or a stopped
-run costs no more than the stage at hand.
+run costs no more than the stage at hand. The first stage gives every row a
+``row_key``, by which the others tell rows apart: ids may be missing or repeated.
 """
 
 from __future__ import annotations
@@ -17,24 +18,35 @@ from featurelake.sources.storage import fresh_location
 TOXIC_FROM = 0.3
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, distinct and in the order of ids; rows without an id come last.
+
+    Store the result before using the keys: they may differ when computed again.
+    """
+    order = [F.col("doc_id").asc_nulls_last(), F.col("row_key")]
+    return (docs.withColumn("row_key", F.monotonically_increasing_id())
+            .repartitionByRange(*order).sortWithinPartitions(*order)
+            .withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that a model of the labelled ones doesn't find toxic."""
+    """Keep the documents that a model of the labelled ones doesn't find toxic, with row keys."""
     model = toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model, score_col="_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)
+    scored = toxicity.score_toxicity(with_row_keys(docs), model, score_col="_toxicity")
+    return scored.where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns, "row_key")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    copies = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    groups = simhash.near_duplicates(docs, id_col="row_key", shingle_words=4, max_distance=4)
+    copies = groups.where("row_key != component_id").select("row_key")
+    return docs.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that stand earlier; documents that are nothing else go."""
-    cut = substrings.remove_repeated_passages(docs, window_words=20, words_col="_words",
-                                              removed_col="_removed")
+    cut = substrings.remove_repeated_passages(docs, window_words=20, id_col="row_key",
+                                              words_col="_words", removed_col="_removed")
     return (cut.where("_removed = 0 OR _removed < _words")
             .withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text").cast("long"))
                         .otherwise(F.col("n_chars"))).select(*docs.columns))
@@ -42,8 +54,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Draw documents so that sources come near their weights, some twice and some not at all."""
-    plan = mixing.plan_mix(docs, source_weights(docs), share=1.5, max_passes=2)
-    return mixing.draw_mix(docs, plan)
+    plan = mixing.plan_mix(docs, source_weights(docs), share=1.5, max_passes=2, id_col="row_key")
+    return mixing.draw_mix(docs, plan, id_col="row_key")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
