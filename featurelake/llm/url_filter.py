@@ -39,9 +39,12 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     put on the list, false where it is taken off). A change holds until the next
     one of its pattern; of changes at the same time, listing wins. Without a
     time it holds from the beginning. Rows with a NULL pattern or state say nothing.
+    Hosts become lower case; folders keep theirs.
     """
+    host = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))
     changes = (entries.where("pattern IS NOT NULL AND listed IS NOT NULL")
-               .select(F.lower("pattern").alias("pattern"), "listed",
+               .select(pattern.alias("pattern"), "listed",
                        F.coalesce("changed_at", F.lit("0001-01-01").cast("timestamp")).alias("since"))
                .groupBy("pattern", "since").agg(F.max("listed").alias("listed")))
     in_order = Window.partitionBy("pattern").orderBy("since")

@@ -58,3 +58,14 @@ def test_captures_are_judged_as_of_their_fetch_time(spark):
     assert [r.blocked_by for r in found] == [c[2] for c in cases * 2]
     assert all(r.blocked == (r.blocked_by is not None) for r in found)
     assert not any(r.blocked for r in url_filter.filter_urls(captures, entries.where("false")).collect())
+
+
+def test_listed_folders_keep_their_case(spark):
+    day = dt.datetime(2024, 1, 1)
+    entries = spark.createDataFrame([("A.Example/Docs", day, True), ("B.example", day, True)],
+                                    "pattern string, changed_at timestamp, listed boolean")
+    cases = {"http://a.example/Docs/x": "a.example/Docs", "http://a.example/docs/x": None,
+             "http://b.Example/Docs": "b.example"}
+    captures = spark.createDataFrame([(u, day) for u in cases], "url string, fetched_at timestamp")
+    found = url_filter.filter_urls(captures, entries).collect()
+    assert {r.url: r.blocked_by for r in found} == cases
