@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from featurelake.llm import (
     bpe,
     embeddings,
+    filter_audit,
     language,
     mixing,
     neighbours,
@@ -118,3 +119,21 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = mixing.plan_mix(docs, source_weights(docs), share=1.5, max_passes=2)
     return plan.select("doc_id", "size", "source_size", "target",
                        (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from every source in each of their orders.
+
+    A: short, B: repetitive, C: loud, D: symbols, E: the text of a smaller id.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+    docs = table(spark, tables_dir, "documents").select(
+        "doc_id", "source", digest.alias("digest"),
+        filter_audit.text_failures("text").alias("fails")).checkpoint()  # texts are read once
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = filter_audit.repeated_texts(docs, "doc_id", "digest").join(labels, "doc_id", "left")
+    failures = {"A": F.col("fails.short"), "B": F.col("fails.repetitive"), "C": F.col("fails.loud"),
+                "D": F.col("fails.symbols"), "E": F.col("is_repeat")}
+    return filter_audit.audit_filters(marked, failures, F.col("source"),
+                                      {"good": F.col("good"), "toxic": F.col("toxic")})
