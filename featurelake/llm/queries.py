@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from featurelake.llm import (
     bpe,
+    collocations,
     embeddings,
     filter_audit,
     language,
     mixing,
     neighbours,
+    packing,
     quality,
     simhash,
     substrings,
@@ -137,3 +139,14 @@ def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
                 "D": F.col("fails.symbols"), "E": F.col("is_repeat")}
     return filter_audit.audit_filters(marked, failures, F.col("source"),
                                       {"good": F.col("good"), "toxic": F.col("toxic")})
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1,024 tokens."""
+    return packing.pack_documents(table(spark, tables_dir, "documents"), default_vocabulary(),
+                                  max_tokens=1_024, end_id=2)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"), min_count=30, top=2_000)
