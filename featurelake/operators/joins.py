@@ -1,10 +1,11 @@
-"""Left enrichment joins onto an entity spine."""
+"""Joins onto an entity spine: by key, and by key and time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class ColumnClashError(ValueError):
@@ -33,3 +34,25 @@ def enrich(spine: DataFrame, table: DataFrame, keys: Sequence[str],
     if clash:
         raise ColumnClashError(f"enrich: columns {clash} occur on both sides of the join")
     return spine.join(table, on=keys, how=how)
+
+
+def join_holding(points: DataFrame, intervals: DataFrame, entity: str, at: str,
+                 since: str = "since", until: str = "until") -> DataFrame:
+    """Join each point in time to the intervals of its entity that hold on its date.
+
+    Intervals run from ``since`` up to, not including, ``until`` (NULL: still
+    holding). Points without an interval give no row.
+
+    Both sides meet by entity and calendar month, an interval in every month it
+    reaches up to the last point. So rows are only compared within a month, a
+    busy entity is spread over its months, and what is left of a skewed key is
+    a plain inner join that adaptive execution can split.
+    """
+    last = points.agg(F.max(at)).scalar()
+    month = lambda day: F.trunc(day, "month")
+    end = F.least(F.date_sub(until, 1), last)  # ignores a NULL
+    months = F.sequence(month(F.col(since)), month(end), F.expr("interval 1 month"))
+    spread = intervals.where(F.col(since) <= last).withColumn("__month", F.explode(months))
+    return (points.withColumn("__month", month(F.col(at))).join(spread, [entity, "__month"])
+            .where((F.col(since) <= F.col(at)) & (F.col(until).isNull() | (F.col(at) < F.col(until))))
+            .drop("__month"))

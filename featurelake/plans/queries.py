@@ -31,10 +31,11 @@ from featurelake.operators import (
     vocabulary_sizes,
     zero_fill,
 )
-from featurelake.plans import monitoring, reports
+from featurelake.plans import activity, loan_history, monitoring, reports
 from featurelake.plans.reference_sql import reference_sql
 from featurelake.plans.jobs import build_gold, load_model, read_gold, save_model
 from featurelake.plans.risk import overdue_risk
+from featurelake.plans.risk_bins import overdue_risk_bins
 from featurelake.sources.io import write_table
 from featurelake.plans.lending import (
     AGE_PROB,
@@ -321,6 +322,43 @@ def loan_vintage_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.vintage_curves(_source(spark, tables_dir, "loan_daily"))
 
 
+def _dated_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct spine keys with a date, stored because two steps read them."""
+    keys = spine_keys(clean_attributes(spark, tables_dir)).where(F.col(DATE).isNotNull())
+    return _stored(spark, keys, "keys")
+
+
+def ledger_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's loans as every snapshot could have known them that day."""
+    return loan_history.loans_as_known(_dated_keys(spark, tables_dir), _source(spark, tables_dir, "loan_daily"))
+
+
+def trailing_overdue_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments missed in the last one, three and six months before every snapshot, as known then."""
+    return loan_history.trailing_overdue(_dated_keys(spark, tables_dir),
+                                         _source(spark, tables_dir, "loan_daily"), days=(31, 92, 184))
+
+
+def time_to_first_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated share of loans still on time after each installment, per quarter of origination."""
+    return loan_history.time_to_first_overdue(_source(spark, tables_dir, "loan_daily"))
+
+
+# The day from which the delinquency forecast looks ahead.
+FORECAST_DAY = "2024-06-30"
+
+
+def delinquency_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans expected and found in each overdue state one to six months after the forecast day."""
+    return loan_history.delinquency_forecast(_source(spark, tables_dir, "loan_daily"), FORECAST_DAY)
+
+
+def active_customers_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers with ledger activity in every range of months, from stored daily summaries."""
+    summaries = activity.daily_summaries(_source(spark, tables_dir, "loan_daily"))
+    return activity.active_customers(_stored(spark, summaries, "activity"))
+
+
 def scoring_time_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored loan features against those a run 7 days after the snapshot could have known."""
     return monitoring.scoring_skew(load_sources(spark, tables_dir), lag_days=7)
@@ -443,6 +481,12 @@ def overdue_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overdue_risk(gold, loan_snapshot_rollup(spark, tables_dir), FIT_CUTOFF)
 
 
+def monotone_risk_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bins of steadily rising or falling overdue risk for every numeric gold feature."""
+    gold = _stored_gold(spark, tables_dir, exact=True, fit_before=FIT_CUTOFF, point_in_time=True)
+    return overdue_risk_bins(gold, loan_snapshot_rollup(spark, tables_dir), FIT_CUTOFF)
+
+
 def _quantile_row(spark, tables_dir, exact) -> DataFrame:
     silver = _stored_silver(spark, tables_dir)
     stats = fit_statistics(silver, exact=exact)

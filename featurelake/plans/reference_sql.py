@@ -602,6 +602,97 @@ SELECT item, label, saved_value, refit_value, refit_value - saved_value AS value
 FROM pairs"""
 
 
+# --------------------------------------------------------------- ledger history
+
+_MIDNIGHT = "epoch_us(ingested_at) <= epoch_us(k.snapshot_date::TIMESTAMP)"
+_DATED_KEYS = f"""{CLEAN_ATTRIBUTES_CTE},
+keys AS (SELECT DISTINCT Customer_ID, snapshot_date FROM attr_clean WHERE snapshot_date IS NOT NULL)"""
+
+LEDGER_AS_KNOWN_SQL = f"""WITH {_DATED_KEYS},
+known AS (
+  SELECT k.Customer_ID, k.snapshot_date, loan_id, installment_num, ingested_at, loan_amt, overdue_amt, balance
+  FROM keys k JOIN loan_daily l ON l.Customer_ID = k.Customer_ID AND {_MIDNIGHT}),
+highest AS (
+  SELECT * FROM known
+  QUALIFY installment_num = max(installment_num) OVER (PARTITION BY Customer_ID, snapshot_date, loan_id)),
+latest AS (
+  SELECT * FROM highest
+  QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY Customer_ID, snapshot_date, loan_id))
+SELECT Customer_ID, snapshot_date, loan_id, installment_num, ingested_at AS known_at,
+       max(loan_amt) AS loan_amt, max(overdue_amt) AS overdue_amt, max(balance) AS balance
+FROM latest GROUP BY ALL"""
+
+_TRAILING = ", ".join(
+    f"coalesce(sum(missed) FILTER (WHERE due_on >= snapshot_date - {n}), 0) AS missed_amt_{n}d, "
+    f"count(*) FILTER (WHERE missed > 0 AND due_on >= snapshot_date - {n}) AS missed_installments_{n}d"
+    for n in (31, 92, 184))
+
+TRAILING_OVERDUE_FEATURES_SQL = f"""WITH {_DATED_KEYS},
+known AS (
+  SELECT k.Customer_ID, k.snapshot_date, loan_id, installment_num, {parsed_date('l.snapshot_date')} AS due_on,
+         ingested_at, due_amt - paid_amt AS gap
+  FROM keys k JOIN loan_daily l ON l.Customer_ID = k.Customer_ID AND {_MIDNIGHT}),
+latest AS (
+  SELECT * FROM known QUALIFY ingested_at = max(ingested_at) OVER (
+    PARTITION BY Customer_ID, snapshot_date, loan_id, installment_num, due_on)),
+installments AS (
+  SELECT Customer_ID, snapshot_date, loan_id, installment_num, due_on,
+         greatest(coalesce(max(gap), 0), 0) AS missed
+  FROM latest WHERE due_on < snapshot_date GROUP BY ALL)
+SELECT Customer_ID, snapshot_date, {_TRAILING}
+FROM keys LEFT JOIN installments USING (Customer_ID, snapshot_date) GROUP BY ALL"""
+
+_LATEST_INSTALLMENTS = f"""
+inst AS (
+  SELECT Customer_ID, loan_id, installment_num AS n, max(overdue_amt) AS overdue, max(due_amt) AS due,
+         max(tenure) AS tenure, min({parsed_date('snapshot_date')}) AS due_on,
+         min({parsed_date('loan_start_date')}) AS started
+  FROM (SELECT * FROM loan_daily QUALIFY ingested_at = max(ingested_at) OVER (
+          PARTITION BY Customer_ID, loan_id, installment_num)) GROUP BY ALL)"""
+
+TIME_TO_FIRST_OVERDUE_SQL = f"""WITH {_LATEST_INSTALLMENTS},
+loans AS (
+  SELECT date_trunc('quarter', min(started))::DATE AS quarter, min(n) FILTER (WHERE overdue > 0) AS late,
+         max(n) AS last FROM inst GROUP BY Customer_ID, loan_id),
+steps AS (SELECT DISTINCT quarter, coalesce(late, last) AS n FROM loans),
+counted AS (
+  SELECT s.quarter, s.n, count(*) AS at_risk, count(*) FILTER (WHERE late = s.n) AS first_overdue,
+         count(*) FILTER (WHERE late IS NULL AND last = s.n) AS unfinished
+  FROM steps s JOIN loans l ON l.quarter IS NOT DISTINCT FROM s.quarter AND coalesce(late, last) >= s.n
+  GROUP BY ALL)
+SELECT quarter, n AS installment_num, at_risk, first_overdue, unfinished,
+       product(1 - first_overdue / at_risk) OVER (PARTITION BY quarter ORDER BY n) AS on_time_share
+FROM counted"""
+
+# Each loan's probabilities are carried on one by one here, instead of those of all alike.
+DELINQUENCY_FORECAST_SQL = f"""WITH RECURSIVE {_LATEST_INSTALLMENTS},
+known AS (
+  SELECT *, CASE WHEN overdue IS NULL OR due IS NULL THEN NULL WHEN overdue <= 0 THEN 0
+                 WHEN overdue <= due THEN 1 WHEN overdue <= 2 * due THEN 2 ELSE 3 END AS state FROM inst),
+moved AS (
+  SELECT a.n, a.state, b.state AS to_state, count(*) AS loans
+  FROM known a JOIN known b ON a.Customer_ID = b.Customer_ID AND a.loan_id = b.loan_id AND b.n = a.n + 1
+  WHERE a.state IS NOT NULL AND b.state IS NOT NULL AND b.due_on <= DATE '2024-06-30' GROUP BY ALL),
+moves AS (SELECT *, loans / sum(loans) OVER (PARTITION BY n, state) AS share FROM moved),
+running AS (
+  SELECT * FROM (SELECT * FROM known WHERE due_on <= DATE '2024-06-30'
+                 QUALIFY n = max(n) OVER (PARTITION BY Customer_ID, loan_id)) WHERE state IS NOT NULL),
+ahead AS (
+  SELECT 0 AS h, n, tenure, state, count(*)::DOUBLE AS loans FROM running GROUP BY ALL
+  UNION ALL
+  SELECT h + 1, a.n + 1, tenure, coalesce(m.to_state, a.state), a.loans * coalesce(share, 1)
+  FROM ahead a LEFT JOIN moves m ON m.n = a.n AND m.state = a.state WHERE h < 6 AND a.n < tenure),
+actual AS (
+  SELECT k.n - r.n AS h, k.state, count(*) AS loans FROM running r
+  JOIN known k ON k.Customer_ID = r.Customer_ID AND k.loan_id = r.loan_id AND k.n BETWEEN r.n + 1 AND r.n + 6
+  WHERE k.n <= r.tenure GROUP BY ALL)
+SELECT c.h::INTEGER AS months_ahead, c.state::INTEGER AS state, coalesce(e.loans, 0) AS expected_loans,
+       coalesce(actual.loans, 0) AS actual_loans
+FROM (SELECT h, state FROM range(1, 7) hs(h), range(4) ss(state)) c
+LEFT JOIN (SELECT h, state, sum(loans) AS loans FROM ahead GROUP BY ALL) e ON e.h = c.h AND e.state = c.state
+LEFT JOIN actual ON actual.h = c.h AND actual.state = c.state"""
+
+
 def reference_sql(name: str) -> str | None:
     """The SQL kept for query ``name``, or None when its result is not fixed."""
     return globals().get(f"{name.upper()}_SQL")

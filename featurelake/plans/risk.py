@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelake.functions import flag
@@ -15,6 +15,12 @@ from featurelake.sources.schemas import GOLD_COLUMNS
 FEATURES = [c for c in GOLD_COLUMNS if c not in KEYS]
 
 
+def as_number(feature: str) -> Column:
+    """A feature as a double, NULL where it is missing or not a number."""
+    value = F.col(feature).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
 def with_next_month(gold: DataFrame, rollup: DataFrame) -> DataFrame:
     """Add ``next_date``, a month on, and ``outcome``: overdue then (1), not (0) or unknown (NULL)."""
     outcomes = rollup.select(ENTITY, F.col(DATE).alias("next_date"),
@@ -23,21 +29,26 @@ def with_next_month(gold: DataFrame, rollup: DataFrame) -> DataFrame:
             .join(outcomes, [ENTITY, "next_date"], "left"))
 
 
+def may_learn_from(cutoff: Column) -> Column:
+    """Whether a row's outcome was known before the cutoff."""
+    return F.col("outcome").isNotNull() & (F.col("next_date") < cutoff)
+
+
 def overdue_risk(gold: DataFrame, rollup: DataFrame, cutoff: str, trees: int = 30,
                  depth: int = 6, seed: int = 7) -> DataFrame:
     """The risk of being overdue next month for every gold row from ``cutoff`` on.
 
     A random forest learns from the rows whose outcome was known before the
-    cutoff. Missing features count as -1, which no feature that can be missing
+    cutoff. Missing features (NaN too) count as -1, which no feature that can be missing
     takes otherwise. If all known outcomes are alike, or there are none, every
     row gets their smoothed share.
     """
     cut = F.lit(cutoff).cast("date")
-    filled = [F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in FEATURES]
+    filled = [F.coalesce(as_number(c), F.lit(-1.0)).alias(c) for c in FEATURES]
     rows = with_next_month(gold, rollup).select(
         *KEYS, "next_date", "outcome", F.col("has_overdue").alias("overdue_now"), *filled)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    known = rows.where(F.col("outcome").isNotNull() & (F.col("next_date") < cut))
+    known = rows.where(may_learn_from(cut))
     n, overdue = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("outcome"), F.lit(0))).first()
     later = rows.where(F.col(DATE) >= cut)
     if 0 < overdue < n:

@@ -53,6 +53,10 @@ QUERIES = {
     "loan_vintage_curves": q.loan_vintage_curves,
     "scoring_time_skew": q.scoring_time_skew,
     "gold_model_drift": q.gold_model_drift,
+    "ledger_as_known": q.ledger_as_known,
+    "trailing_overdue_features": q.trailing_overdue_features,
+    "time_to_first_overdue": q.time_to_first_overdue,
+    "delinquency_forecast": q.delinquency_forecast,
 }
 
 
@@ -69,7 +73,9 @@ def test_query_matches_reference_sql(spark, tables_dir, name):
 
 @pytest.mark.parametrize("name", ["silver_feature_store", "gold_feature_store_exact",
                                   "duplicate_row_report", "orphan_source_keys",
-                                  "loan_vintage_curves", "scoring_time_skew", "gold_model_drift"])
+                                  "loan_vintage_curves", "scoring_time_skew", "gold_model_drift",
+                                  "ledger_as_known", "trailing_overdue_features",
+                                  "time_to_first_overdue", "delinquency_forecast"])
 def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     if not os.path.exists(f"{odd}/feature_attributes.parquet"):
