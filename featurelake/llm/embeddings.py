@@ -2,12 +2,18 @@
 
 Vectors are scaled to length 1, where a cosine fixes a distance. Each table
 projects them on random directions and cuts the projections into steps, so
-close vectors tend to share a bucket. Vectors that share one in any table are
+close vectors tend to share a bucket. The more vectors there are to compare, the
+finer the buckets are cut and the more tables make up for it, so a vector meets a
+few strangers in a bucket however large the corpus is.
+
+Only ids and the signs of 64 further projections travel to the buckets. Vectors
+whose signs are like those of another in the bucket are fetched then, and
 compared by their exact cosine.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featurelake.llm.components import connected_components
-from featurelake.llm.groups import comparison_cells, spanning_links
+from featurelake.llm.groups import spanning_links
 
 
 def is_usable(vector_col: str) -> Column:
@@ -27,6 +33,10 @@ def is_usable(vector_col: str) -> Column:
     return F.coalesce(finite & F.exists(vector_col, lambda x: x != 0), F.lit(False))
 
 
+#: Buckets that may be too large for one task.
+MAX_LARGE_BUCKETS = 100_000
+
+
 @lru_cache(maxsize=8)
 def projections(dims: int, tables: int, hashes: int, width: float, seed: int) -> tuple:
     """Random directions and offsets of every table, and factors to mix a bucket's steps."""
@@ -46,10 +56,36 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def meeting_chance(distance: float, width: float) -> float:
+    """The chance that two vectors this far apart fall on the same step of a projection."""
+    t = width / distance
+    beyond = math.erfc(t / math.sqrt(2))
+    return 1 - beyond - math.sqrt(2 / math.pi) / t * (1 - math.exp(-t * t / 2))
+
+
+def hash_tables(vectors: int, min_cosine: float, width: float, recall: float,
+                strangers: float = 3.0) -> tuple[int, int]:
+    """How many tables to use and how many projections in each.
+
+    Of ``vectors`` unrelated ones about ``strangers`` share a bucket with a given
+    vector; a pair at ``min_cosine`` shares one in some table with a probability
+    of ``recall``.
+    """
+    near = meeting_chance(math.sqrt(2 - 2 * min(min_cosine, 0.9999)), width)
+    far = meeting_chance(math.sqrt(2), width)
+    hashes = max(1, math.ceil(math.log(strangers / max(vectors, 1)) / math.log(far)))
+    return math.ceil(math.log(1 - recall) / math.log1p(-near**hashes)), hashes
+
+
+def most_unlike(min_cosine: float) -> int:
+    """Signs out of 64 that differ at most in a pair of ``min_cosine``, but for one in 10,000."""
+    share = math.acos(max(-1.0, min(1.0, min_cosine))) / math.pi
+    return math.ceil(64 * share + 4 * math.sqrt(64 * share * (1 - share)))
+
+
 def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
-                    label_col: str = "label", min_cosine: float = 0.93, tables: int = 20,
-                    hashes: int = 10, width: float = 2.0, seed: int = 7,
-                    part_rows: int = 2_048) -> DataFrame:
+                    label_col: str = "label", min_cosine: float = 0.93, recall: float = 0.99,
+                    width: float = 2.0, seed: int = 7, part_rows: int = 4_096) -> DataFrame:
     """Link vectors of the same label whose cosine is at least ``min_cosine``.
 
     Returns one row per vector: its id, ``n_links`` (how many other vectors it
@@ -59,28 +95,66 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     zero or holds a NULL or non-finite component, and one without a label or an
     id, links with nothing. Vectors of different length never link.
 
-    With the given tables a pair at a cosine of 0.93 is found with a
-    probability of 0.98, and a closer one almost surely.
+    A pair just at ``min_cosine`` is found with a probability of ``recall``, and a
+    closer one almost surely. Buckets of more than ``part_rows`` vectors are
+    compared part by part in several tasks.
     """
     rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
                        F.col(label_col).alias("label"))
     usable = is_usable("vector") & F.col("label").isNotNull() & F.col("id").isNotNull()
     distinct = (rows.where(usable).groupBy("label", "vector")
-                .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")))
-
-    @F.pandas_udf("array<int>")
-    def bucket_of(vectors: pd.Series) -> pd.Series:
-        found = pd.Series([None] * len(vectors), dtype=object)
-        for _, group in vectors.groupby(vectors.map(len)):
-            keys = buckets(unit(np.stack(group).astype(np.float64)), tables, hashes, width, seed)
-            found[group.index] = list(keys)
-        return found
-
-    distinct = distinct.withColumn("buckets", bucket_of("vector")).checkpoint()
-    placed = (distinct.withColumn("dims", F.size("vector"))
-              .select("*", F.posexplode("buckets").alias("table", "bucket")))
-    cells = comparison_cells(placed, ["label", "dims", "table", "bucket"],
-                             ["copies", "vector", "buckets", "table"], "first_id", part_rows)
+                .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+                .withColumn("dims", F.size("vector")).checkpoint()
+                .withColumn("row", F.monotonically_increasing_id()))
+    compared = distinct.groupBy("label", "dims").agg(F.count(F.lit(1)).alias("n"))
+    largest, total = compared.agg(F.coalesce(F.max("n"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    tables, hashes = hash_tables(largest, min_cosine, width, recall)
+
+    @F.pandas_udf("buckets array<int>, signs long")
+    def marks_of(vectors: pd.Series) -> pd.DataFrame:
+        out = pd.DataFrame({"buckets": None, "signs": 0}, index=vectors.index)
+        for dims, group in vectors.groupby(vectors.map(len)):
+            own = unit(np.stack(group).astype(np.float64))
+            found = buckets(own, tables, hashes, width, seed)
+            out.loc[group.index, "buckets"] = pd.Series(list(found), group.index)
+            turned = own @ projections(dims, 1, 64, width, seed + 1)[0] >= 0
+            out.loc[group.index, "signs"] = np.packbits(turned, axis=1).view(np.int64).ravel()
+        return out
+
+    marked = distinct.withColumn("marks", marks_of("vector"))
+    placed = (marked.select("row", "label", "dims", "marks.signs", F.posexplode("marks.buckets").alias("table", "bucket"))
+              .select("row", "signs", "table", F.xxhash64("label", "dims", "table", "bucket").alias("key")))
+    # At most MAX_LARGE_BUCKETS buckets can hold more than this, which bounds the broadcast.
+    most = max(part_rows, -(-total * tables // MAX_LARGE_BUCKETS))
+    large = (placed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > most)
+             .select("key", F.ceil(F.col("n") / most).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    low, high = F.least("part", "other"), F.greatest("part", "other")
+    cells = (placed.join(F.broadcast(large), "key", "left")
+             .select("*", F.pmod(F.xxhash64("row"), parts).cast("int").alias("part"),
+                     F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+             .groupBy(F.xxhash64("key", low, high).alias("cell"), (low != high).alias("crossed"))
+             .agg(F.collect_list(F.struct("row", "part", "table", "signs")).alias("members"))
+             .where(F.size("members") > 1))
+
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members, crossed = batch.column("members"), batch.column("crossed").to_numpy(zero_copy_only=False)
+            flat, size = members.flatten(), members.value_lengths().to_numpy()
+            column = lambda name: flat.field(name).to_numpy(zero_copy_only=False)
+            keep = have_partner(column("signs").view(np.uint64), np.where(np.repeat(crossed, size), column("part"), -1),
+                                size, most_unlike(min_cosine))
+            cell = np.repeat(np.arange(len(size)), size)[keep]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("cell").take(pa.array(cell)), pa.array(crossed[cell]),
+                 *(pa.array(column(c)[keep]) for c in ("part", "table", "row"))],
+                ["cell", "crossed", "part", "table", "row"])
+
+    met = cells.mapInArrow(alike, "cell long, crossed boolean, part int, table int, row long")
+    vectors = marked.select("row", "label", "dims", "first_id", "copies", "vector", "marks.buckets")
+    fetched = (met.join(vectors, "row").groupBy("cell", "crossed", "label", "dims")
+               .agg(F.collect_list(F.struct("part", "first_id", "copies", "vector", "buckets", "table"))
+                    .alias("members")).where(F.size("members") > 1).select("crossed", "members"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +162,7 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 yield pa.RecordBatch.from_pandas(
                     linked(members.values, crossed.as_py(), min_cosine), preserve_index=False)
 
-    found = cells.mapInArrow(compare, "a long, b long, links long").checkpoint()
+    found = fetched.mapInArrow(compare, "a long, b long, links long").checkpoint()
     grouped = connected_components(found.where("b IS NOT NULL"))
     counts = found.groupBy("a").agg(F.sum("links").alias("links"))
     groups = (distinct.join(counts, F.col("first_id") == F.col("a"), "left")
@@ -106,6 +180,29 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
                          F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"))
 
 
+def have_partner(signs: np.ndarray, part: np.ndarray, sizes: np.ndarray, most: int,
+                 at_once: int = 1 << 22) -> np.ndarray:
+    """Which members of cells have signs like those of another in their cell.
+
+    ``sizes`` says how many members each cell has, one cell after the other. Signs
+    are alike if at most ``most`` of 64 differ. Members of the same ``part`` are
+    not held against each other, unless that is -1.
+    """
+    ends = np.repeat(np.cumsum(sizes), sizes)
+    ahead = ends - np.arange(len(signs)) - 1  # members of the same cell still to come
+    found, at = np.zeros(len(signs), bool), 0
+    before = np.append(0, np.cumsum(ahead))
+    while at < len(signs):
+        until = max(at + 1, int(np.searchsorted(before, before[at] + at_once, "right")) - 1)
+        i = np.repeat(np.arange(at, until), ahead[at:until])
+        j = i + 1 + np.arange(len(i)) - (before[i] - before[at])
+        near = np.bitwise_count(signs[i] ^ signs[j]) <= most
+        near &= (part[i] != part[j]) | (part[i] < 0)
+        found[i[near]] = found[j[near]] = True
+        at = until
+    return found
+
+
 def linked(members: pa.StructArray, crossed: bool, min_cosine: float,
            block: int = 128) -> pd.DataFrame:
     """Link counts of a cell's members (``a``, ``links``) and links that connect them (``a``, ``b``).

@@ -85,6 +85,35 @@ def test_embeddings_link_as_all_pairs_do(spark, part_rows):
     assert embeddings.near_duplicates(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_pairs_at_the_least_cosine_are_found_among_many_strangers(spark):
+    random = np.random.default_rng(12)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    strangers = unit(random.normal(size=(4_000, 64)))
+    aside = random.normal(size=(400, 64))
+    aside = unit(aside - (aside * strangers[:400]).sum(axis=1, keepdims=True) * strangers[:400])
+    cosine = random.uniform(0.9301, 0.94, (400, 1))  # just above the threshold
+    near = strangers[:400] * cosine + aside * np.sqrt(1 - cosine**2)
+    rows = [(i, v.tolist(), 1, "") for i, v in enumerate(np.concatenate([strangers, near]))]
+    found = embeddings.near_duplicates(spark.createDataFrame(rows, VECTORS)).where("n_links > 0").collect()
+    linked = {r.vec_id: (r.n_links, r.component_id) for r in found}
+    assert all(linked[i] == (1, i % 4_000) for i in linked)
+    assert len(linked) >= 2 * 0.98 * 400
+
+
+def test_partners_with_like_signs_match_all_pairs():
+    random = np.random.default_rng(3)
+    sizes = random.integers(2, 40, 60)
+    signs = random.integers(0, 2**63, 12, dtype=np.uint64)[random.integers(0, 12, sizes.sum())]
+    signs ^= np.uint64(1) << random.integers(0, 64, len(signs), dtype=np.uint64)
+    part = np.where(np.repeat(np.arange(60) % 2, sizes), random.integers(0, 2, len(signs)), -1)
+    cell = np.repeat(np.arange(60), sizes)
+    expected = [any(cell[i] == cell[j] and i != j and (part[i] != part[j] or part[i] < 0)
+                    and (int(signs[i]) ^ int(signs[j])).bit_count() <= 2 for j in range(len(signs)))
+                for i in range(len(signs))]
+    for at_once in (1 << 22, 50):
+        assert embeddings.have_partner(signs, part, sizes, 2, at_once).tolist() == expected
+
+
 @pytest.mark.parametrize("block_rows", [16_384, 150])
 def test_nearest_neighbours_match_brute_force(spark, block_rows):
     random = np.random.default_rng(9)
