@@ -35,6 +35,8 @@ def is_usable(vector_col: str) -> Column:
 
 #: Buckets that may be too large for one task.
 MAX_LARGE_BUCKETS = 100_000
+#: Cells of up to so many members are compared many at a time.
+SMALL_CELL = 32
 
 
 @lru_cache(maxsize=8)
@@ -154,13 +156,19 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     vectors = marked.select("row", "label", "dims", "first_id", "copies", "vector", "marks.buckets")
     fetched = (met.join(vectors, "row").groupBy("cell", "crossed", "label", "dims")
                .agg(F.collect_list(F.struct("part", "first_id", "copies", "vector", "buckets", "table"))
-                    .alias("members")).where(F.size("members") > 1).select("crossed", "members"))
+                    .alias("members")).where(F.size("members") > 1).select("dims", "crossed", "members"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for crossed, members in zip(batch.column("crossed"), batch.column("members")):
-                yield pa.RecordBatch.from_pandas(
-                    linked(members.values, crossed.as_py(), min_cosine), preserve_index=False)
+            large = batch.column("members").value_lengths().to_numpy() > SMALL_CELL
+            dims = batch.column("dims").to_numpy()
+            parts = [linked_in_small_cells(batch.filter(pa.array(~large & (dims == d))), min_cosine)
+                     for d in np.unique(dims[~large])]
+            more = batch.filter(pa.array(large))
+            parts += [linked(members.values, crossed.as_py(), min_cosine)
+                      for crossed, members in zip(more.column("crossed"), more.column("members"))]
+            for part in parts:
+                yield pa.RecordBatch.from_pandas(part, preserve_index=False)
 
     found = fetched.mapInArrow(compare, "a long, b long, links long").checkpoint()
     grouped = connected_components(found.where("b IS NOT NULL"))
@@ -180,29 +188,65 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
                          F.coalesce(component == F.col("id"), F.lit(False)).alias("kept"))
 
 
+def pairs_in_cells(sizes: np.ndarray, at_once: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of members of the same cell, about ``at_once`` at a time, as places in the whole.
+
+    ``sizes`` says how many members each cell has, one cell after the other.
+    """
+    total = int(sizes.sum())
+    ahead = np.repeat(np.cumsum(sizes), sizes) - np.arange(total) - 1  # members still to come
+    before, at = np.append(0, np.cumsum(ahead)), 0
+    while at < total:
+        until = max(at + 1, int(np.searchsorted(before, before[at] + at_once, "right")) - 1)
+        i = np.repeat(np.arange(at, until), ahead[at:until])
+        yield i, i + 1 + np.arange(len(i)) - (before[i] - before[at])
+        at = until
+
+
 def have_partner(signs: np.ndarray, part: np.ndarray, sizes: np.ndarray, most: int,
                  at_once: int = 1 << 22) -> np.ndarray:
     """Which members of cells have signs like those of another in their cell.
 
-    ``sizes`` says how many members each cell has, one cell after the other. Signs
-    are alike if at most ``most`` of 64 differ. Members of the same ``part`` are
-    not held against each other, unless that is -1.
+    Signs are alike if at most ``most`` of 64 differ. Members of the same ``part``
+    are not held against each other, unless that is -1.
     """
-    ends = np.repeat(np.cumsum(sizes), sizes)
-    ahead = ends - np.arange(len(signs)) - 1  # members of the same cell still to come
-    found, at = np.zeros(len(signs), bool), 0
-    before = np.append(0, np.cumsum(ahead))
-    while at < len(signs):
-        until = max(at + 1, int(np.searchsorted(before, before[at] + at_once, "right")) - 1)
-        i = np.repeat(np.arange(at, until), ahead[at:until])
-        j = i + 1 + np.arange(len(i)) - (before[i] - before[at])
+    found = np.zeros(len(signs), bool)
+    for i, j in pairs_in_cells(sizes, at_once):
         near = np.bitwise_count(signs[i] ^ signs[j]) <= most
         near &= (part[i] != part[j]) | (part[i] < 0)
         found[i[near]] = found[j[near]] = True
-        at = until
     return found
 
 
+def linked_in_small_cells(cells: pa.RecordBatch, min_cosine: float, at_once: int = 1 << 16) -> pd.DataFrame:
+    """The same as ``linked`` for many cells of few members at a time, with all their links."""
+    members, crossed = cells.column("members"), cells.column("crossed").to_numpy(zero_copy_only=False)
+    flat, sizes = members.flatten(), members.value_lengths().to_numpy()
+    column = lambda name: flat.field(name).to_numpy(zero_copy_only=False)
+    stacked = lambda name: flat.field(name).flatten().to_numpy().reshape(len(flat), -1)
+    ids, copies, table, keys = column("first_id"), column("copies"), column("table"), stacked("buckets")
+    part = np.where(np.repeat(crossed, sizes), column("part"), -1)
+    vectors = unit(stacked("vector").astype(np.float64))
+    links, pairs = np.zeros(len(flat), np.int64), [np.zeros((0, 2), np.int64)]
+    for i, j in pairs_in_cells(sizes, at_once):
+        near = (np.einsum("ij,ij->i", vectors[i], vectors[j]) >= min_cosine) & ((part[i] != part[j]) | (part[i] < 0))
+        i, j = i[near], j[near]
+        first = (keys[i] == keys[j]).argmax(axis=1) == table[i]
+        i, j = i[first], j[first]
+        np.add.at(links, i, copies[j])
+        np.add.at(links, j, copies[i])
+        pairs.append(np.column_stack([ids[i], ids[j]]))
+    some = np.flatnonzero(links)
+    return link_rows(ids[some], links[some], np.concatenate(pairs))
+
+
+def link_rows(ids: np.ndarray, links: np.ndarray, pairs: np.ndarray) -> pd.DataFrame:
+    """Link counts (``a``, ``links``) and links that connect (``a``, ``b``) as rows of one table."""
+    return pd.concat([
+        pd.DataFrame({"a": ids, "b": pd.array([None] * len(ids), "Int64"), "links": links}),
+        pd.DataFrame({"a": pairs[:, 0], "b": pd.array(pairs[:, 1], "Int64"), "links": 0})])
+
+
 def linked(members: pa.StructArray, crossed: bool, min_cosine: float,
            block: int = 128) -> pd.DataFrame:
     """Link counts of a cell's members (``a``, ``links``) and links that connect them (``a``, ``b``).
@@ -231,6 +275,4 @@ def linked(members: pa.StructArray, crossed: bool, min_cosine: float,
     near = lambda k, rest: vectors[some[rest]] @ vectors[some[k]] >= min_cosine
     pairs = np.array([(ids[some[a]], ids[some[b]]) for a, b in spanning_links(len(some), near)],
                      np.int64).reshape(-1, 2)
-    return pd.concat([
-        pd.DataFrame({"a": ids[some], "b": pd.array([None] * len(some), "Int64"), "links": links[some]}),
-        pd.DataFrame({"a": pairs[:, 0], "b": pd.array(pairs[:, 1], "Int64"), "links": 0})])
+    return link_rows(ids[some], links[some], pairs)
