@@ -23,6 +23,8 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelake.llm.columns import packed, unpacked
+
 #: The pattern that public byte-level vocabularies of 50,000 merges split text by.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -107,13 +109,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text",
     docs = docs.drop(ids_col)
     is_long = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
     short = docs.where(~is_long).withColumn(ids_col, ids_of(text_col))
-    long = docs.where(is_long).withColumn("_digest", F.sha2(text_col, 256))
-    pieces = split_long_texts(long.select("_digest", F.col(text_col).alias("text")), shared,
-                              chunk_chars, overlap_chars)
+    long = docs.where(is_long).select(packed(docs.columns).alias("row"), F.col(text_col).alias("text"),
+                                      F.sha2(text_col, 256).alias("_digest"))
+    pieces = split_long_texts(long.select("_digest", "text"), shared, chunk_chars, overlap_chars)
     encoded = (pieces.withColumn("ids", ids_of("text")).groupBy("_digest")
                .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("piece", "ids"))),
-                                          lambda p: p["ids"])).alias(ids_col)))
-    return short.unionByName(long.join(encoded, "_digest").drop("_digest"))
+                                          lambda p: p["ids"])).alias("all_ids")))
+    found = long.join(encoded, "_digest").select(unpacked(docs.columns, "row", {ids_col: F.col("all_ids")}))
+    return short.unionByName(found)
 
 
 def split_long_texts(texts: DataFrame, vocabulary, chunk_chars: int,

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelake.llm.columns import packed, unpacked
 from featurelake.llm.ngrams import hashed_ngrams
 from featurelake.llm.sampling import bounded_sample, texts_of
 
@@ -103,6 +104,6 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
             yield pd.DataFrame([most_likely(t, shared.value) for t in texts],
                                columns=["lang", "score"])
 
-    found = docs.withColumn("_language", predict(text_col))
-    return (found.withColumns({lang_col: F.col("_language.lang"),
-                               score_col: F.col("_language.score")}).drop("_language"))
+    found = docs.select(packed(docs.columns).alias("row"), predict(text_col).alias("found"))
+    return found.select(unpacked(docs.columns, "row", {
+        lang_col: F.col("found.lang"), score_col: F.col("found.score")}))

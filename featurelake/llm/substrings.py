@@ -30,6 +30,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from featurelake.llm.columns import packed, unpacked
+
 ROUNDS = 3
 #: Words on either side of a border that decide whether it outlasts the rounds.
 REACH = 1 << (ROUNDS - 1)
@@ -208,9 +210,10 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, id_col: st
     window = window_words
     # One projection serves every step below, so that texts are shuffled once. Rows
     # without an id are spread by their text; what they meet there changes nothing.
-    keyed = docs.withColumns({"_known": F.col(id_col).isNotNull(), "_text": F.col(text_col),
-                              "_id": F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col))}
-                             ).drop(text_col)
+    others = [c for c in docs.columns if c.lower() != text_col.lower()]
+    keyed = docs.select(packed(others).alias("_row"), F.col(id_col).isNotNull().alias("_known"),
+                        F.col(text_col).alias("_text"),
+                        F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text_col)).alias("_id"))
 
     def named(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -262,6 +265,5 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 20, id_col: st
 
     found = marked.join(firsts, "_id", "left").withColumn(
         "_cut", cut("_known", "_text", "_alone", "_firsts"))
-    return (found.withColumns({text_col: F.col("_cut.text"), words_col: F.col("_cut.words"),
-                               removed_col: F.col("_cut.removed")})
-            .select(*docs.columns, *[c for c in (words_col, removed_col) if c not in docs.columns]))
+    return found.select(unpacked(docs.columns, "_row", {
+        text_col: F.col("_cut.text"), words_col: F.col("_cut.words"), removed_col: F.col("_cut.removed")}))

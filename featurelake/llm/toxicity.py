@@ -78,11 +78,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     Spark counts how many toxic and clean texts hold each n-gram and keeps the
     ``max_features`` that tell them apart best (a two-proportion z of
     ``least_z`` or more). The driver gets those and, per sampled text, which of
-    them it holds, and fits the regression. Rows with a NULL label are not
-    used. Without both labels the model gives every text the same score.
+    them it holds, and fits the regression. Only labels 0 and 1
+    are used. Without both labels the model gives every text the same score.
     """
     orders = tuple(orders)
-    picked = bounded_sample(labels.where(F.col(label_col).isNotNull())
+    picked = bounded_sample(labels.where(F.col(label_col).isin(0, 1))
                             .select(id_col, F.col(label_col).cast("int").alias("label")),
                             id_col, sample_rows)
     texts = (texts_of(docs, picked, id_col, text_col)

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelake.llm.columns import packed, unpacked
+
 AUTHORITY = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 PATH = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//[^/?#]*/([^?#]*)"
 
 
-def url_patterns(url: Column) -> Column:
-    """Every pattern that covers a URL: its host, parent domains and folders.
+def url_patterns(url: Column, depth: int | None = None) -> Column:
+    """Every pattern that covers a URL: its host, parent domains and folders down to ``depth``.
 
     ``https://www.a.example/x/y?z`` is covered by ``www.a.example``,
     ``a.example``, ``example``, ``www.a.example/x`` and ``www.a.example/x/y``.
@@ -26,6 +28,8 @@ def url_patterns(url: Column) -> Column:
     host = F.rtrim(F.lower(F.regexp_extract(url, AUTHORITY, 1)), F.lit("."))
     labels = F.split(host, r"\.")
     folders = F.filter(F.split(F.regexp_extract(url, PATH, 1), "/"), lambda x: x != "")
+    if depth is not None:
+        folders = F.slice(folders, 1, depth)
     domains = F.transform(labels, lambda _, k: F.array_join(F.slice(labels, k + 1, F.size(labels)), "."))
     below = F.transform(folders, lambda _, k: F.concat(
         host, F.lit("/"), F.array_join(F.slice(folders, F.lit(1), k + 1), "/")))
@@ -39,10 +43,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     put on the list, false where it is taken off). A change holds until the next
     one of its pattern; of changes at the same time, listing wins. Without a
     time it holds from the beginning. Rows with a NULL pattern or state say nothing.
-    Hosts become lower case; folders keep theirs.
+    Hosts become lower case, folders keep theirs; slashes at the end don't count.
     """
-    host = F.substring_index("pattern", "/", 1)
-    pattern = F.concat(F.lower(host), F.substr("pattern", F.length(host) + 1))
+    listed = F.rtrim("pattern", F.lit("/"))
+    host = F.substring_index(listed, "/", 1)
+    pattern = F.concat(F.lower(host), F.substr(listed, F.length(host) + 1))
     changes = (entries.where("pattern IS NOT NULL AND listed IS NOT NULL")
                .select(pattern.alias("pattern"), "listed",
                        F.coalesce("changed_at", F.lit("0001-01-01").cast("timestamp")).alias("since"))
@@ -62,14 +67,17 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url_col: str = "url",
     once, so a site that holds many captures costs no more than its addresses.
     Columns of these names are replaced; all others pass through.
     """
-    captures = captures.drop("blocked", "blocked_by")
-    judged = (captures.select(F.col(url_col).alias("_url"), F.col(time_col).alias("_time"))
-              .where("_url IS NOT NULL AND _time IS NOT NULL").distinct())
-    covered = judged.select("_url", "_time", F.explode(url_patterns(F.col("_url"))).alias("pattern"))
-    active = (covered.join(validity_intervals(entries), "pattern")
-              .where("since <= _time AND (until IS NULL OR _time < until)")
-              .groupBy("_url", "_time")
-              .agg(F.min(F.struct(-F.length("pattern"), "pattern")).getField("pattern").alias("blocked_by")))
-    return (captures.join(active, (F.col(url_col) == F.col("_url")) & (F.col(time_col) == F.col("_time")),
-                          "left").drop("_url", "_time")
-            .withColumn("blocked", F.col("blocked_by").isNotNull()))
+    rows = captures.select(packed(captures.columns).alias("row"), F.col(url_col).alias("url"),
+                           F.col(time_col).alias("time"))
+    # Stored first, so that the join below is a plain one of two known sizes: a small
+    # list is broadcast, and the captures of a busy site can be split.
+    listed = validity_intervals(entries).checkpoint()
+    deepest = listed.agg(F.coalesce(F.max(F.size(F.split("pattern", "/")) - 1), F.lit(0))).first()[0]
+    judged = rows.select("url", "time").where("url IS NOT NULL AND time IS NOT NULL").distinct()
+    covered = judged.select("url", "time", F.explode(url_patterns(F.col("url"), deepest)).alias("pattern"))
+    active = (covered.join(listed, "pattern")
+              .where("since <= time AND (until IS NULL OR time < until)")
+              .groupBy("url", "time")
+              .agg(F.min(F.struct(-F.length("pattern"), "pattern")).getField("pattern").alias("by")))
+    return rows.join(active, ["url", "time"], "left").select(unpacked(captures.columns, "row", {
+        "blocked": F.col("by").isNotNull(), "blocked_by": F.col("by")}))
