@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featurelake.llm.columns import packed, unpacked
+
 #: Up to this many sources their table is broadcast; a longer one is joined by shuffle.
 MAX_BROADCAST_SOURCES = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
@@ -163,7 +165,8 @@ def draw_mix(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", seed: int
     Returns the columns of ``docs``. Every shard is one stretch of the output in
     random order. Ids must be distinct; rows without one are not drawn.
     """
-    taken = plan.select(F.col(id_col), F.posexplode("shards").alias("_draw", "_shard"))
-    mixed = docs.join(taken, id_col).withColumn("_place", F.xxhash64(F.lit(seed), "_shard", id_col, "_draw"))
-    return (mixed.repartitionByRange("_shard", "_place").sortWithinPartitions("_shard", "_place")
-            .select(*docs.columns))
+    taken = plan.select(F.col(id_col).alias("id"), F.posexplode("shards").alias("draw", "shard"))
+    rows = docs.select(packed(docs.columns).alias("row"), F.col(id_col).alias("id"))
+    mixed = rows.join(taken, "id").withColumn("place", F.xxhash64(F.lit(seed), "shard", "id", "draw"))
+    return (mixed.repartitionByRange("shard", "place").sortWithinPartitions("shard", "place")
+            .select(unpacked(docs.columns, "row", {})))
