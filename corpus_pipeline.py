@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns what it kept. Its
 result is stored before the next stage reads it, so a lost executor or a stopped
 run costs no more than the stage at hand. The first stage gives every row a
-``row_key``, by which the others tell rows apart: ids may be missing or repeated.
+``row_key`` (in place of a column of that name), by which the others tell rows
+apart: ids may be missing or repeated. All other columns of the documents stay.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featurelake.llm import bpe, mixing, simhash, substrings, toxicity
+from featurelake.llm.columns import packed, unpacked
 from featurelake.llm.queries import default_vocabulary, source_weights, table
 from featurelake.sources.storage import fresh_location
 
@@ -32,8 +34,9 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that a model of the labelled ones doesn't find toxic, with row keys."""
     model = toxicity.fit_toxicity(docs, table(spark, tables_dir, "labels"))
-    scored = toxicity.score_toxicity(with_row_keys(docs), model, score_col="_toxicity")
-    return scored.where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns, "row_key")
+    keyed = with_row_keys(docs)
+    scored = toxicity.score_toxicity(keyed.select(packed(keyed.columns).alias("row"), "text"), model)
+    return scored.where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -45,11 +48,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that stand earlier; documents that are nothing else go."""
-    cut = substrings.remove_repeated_passages(docs, window_words=20, id_col="row_key",
-                                              words_col="_words", removed_col="_removed")
-    return (cut.where("_removed = 0 OR _removed < _words")
-            .withColumn("n_chars", F.when(F.col("_removed") > 0, F.length("text").cast("long"))
-                        .otherwise(F.col("n_chars"))).select(*docs.columns))
+    rows = docs.select(packed(docs.columns).alias("row"), "row_key", "text")
+    cut = substrings.remove_repeated_passages(rows, window_words=20, id_col="row_key")
+    length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    return cut.where("n_removed = 0 OR n_removed < n_words").select(
+        unpacked(docs.columns, "row", {"text": F.col("text"), "n_chars": length}))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
