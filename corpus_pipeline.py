@@ -48,11 +48,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that stand earlier; documents that are nothing else go."""
-    rows = docs.select(packed(docs.columns).alias("row"), "row_key", "text")
+    # Texts travel beside the packed columns, not in them as well.
+    others = [c for c in docs.columns if c not in ("text", "row_key")]
+    rows = docs.select(packed(others).alias("row"), "row_key", "text")
     cut = substrings.remove_repeated_passages(rows, window_words=20, id_col="row_key")
     length = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
     return cut.where("n_removed = 0 OR n_removed < n_words").select(
-        unpacked(docs.columns, "row", {"text": F.col("text"), "n_chars": length}))
+        unpacked(docs.columns, "row", {"text": F.col("text"), "row_key": F.col("row_key"), "n_chars": length}))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
