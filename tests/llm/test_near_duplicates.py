@@ -135,3 +135,29 @@ def test_nearest_neighbours_match_brute_force(spark, block_rows):
     few = table.where("vec_id < 3")
     assert neighbours.nearest_neighbours(few, few).count() == 6
     assert neighbours.nearest_neighbours(table.where("false"), table).count() == 0
+
+
+def test_estimates_from_packed_signs_keep_their_bounds():
+    random = np.random.default_rng(5)
+    query = random.normal(size=40)
+    vectors = random.normal(size=(3_000, 40)) + random.uniform(0, 3, (3_000, 1)) * query
+    codes = neighbours.Codes(*neighbours.sign_codes(neighbours.turned(vectors, 256, 1)))
+    found, rounding = codes.estimates(neighbours.turned(query[None], 256, 1)[0])
+    true = vectors @ query / np.linalg.norm(vectors, axis=1) / np.linalg.norm(query)
+    off = np.abs(found - true) / np.sqrt(codes.error**2 * (1 - true**2) + rounding**2)
+    assert len(codes.words) == 4 and (off < 2.5).mean() > 0.98
+
+
+def test_copies_and_repeated_ids_among_neighbours(spark):
+    random = np.random.default_rng(6)
+    copied, other = ([float(x) for x in random.normal(size=8)] for _ in range(2))
+    rows = [(i, copied, 0, "") for i in range(300)] + [(400, other, 0, ""), (400, copied, 0, ""), (401, [1.0, 2.0], 0, "")]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id IN (2, 299, 400, 401)"), k=3).collect()
+    got = {}
+    for r in found:
+        got.setdefault((r.query_id, r["rank"]), []).append((r.vec_id, round(r.score, 9)))
+    assert [got[2, k] for k in (1, 2, 3)] == [[(0, 1.0)], [(1, 1.0)], [(3, 1.0)]]
+    assert [got[299, k] for k in (1, 2, 3)] == [[(0, 1.0)], [(1, 1.0)], [(2, 1.0)]]
+    assert {v for v, _ in got[400, 1]} == {0} and len(got[400, 1]) == 2
+    assert (401, 1) not in got
