@@ -8,7 +8,7 @@ transform; only fitting statistics and writing layers run Spark jobs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -341,9 +341,12 @@ def loan_features(loan_amount: str = "total_loan_amount", overdue: str = "total_
     }
 
 
-def gold_features(silver: DataFrame, model: GoldModel, point_in_time: bool = False) -> DataFrame:
+def gold_features(silver: DataFrame, model: GoldModel, point_in_time: bool = False,
+                  carried: Sequence[str] = ()) -> DataFrame:
     """The 37 gold columns for every silver row, with fitted values as literals.
 
+    Columns named in ``carried`` are kept before them.
+
     With ``point_in_time`` the first-loan date counts only when it is not
     after the snapshot, so no feature reads a later ledger row.
     """
@@ -364,7 +367,7 @@ def gold_features(silver: DataFrame, model: GoldModel, point_in_time: bool = Fal
         **loan_features(first_loan=first_loan),
     })
     df = index_categories(df, model.vocabulary, model.sizes, labels=model.labels)
-    return select_features(df, GOLD_COLUMNS)
+    return select_features(df, [*carried, *GOLD_COLUMNS])
 
 
 def calendar_features(df: DataFrame) -> DataFrame:

@@ -33,6 +33,7 @@ from featurelake.operators import (
 )
 from featurelake.plans import activity, loan_history, monitoring, reports
 from featurelake.plans.reference_sql import reference_sql
+from featurelake.plans.default_risk import default_training_set
 from featurelake.plans.jobs import build_gold, load_model, read_gold, save_model
 from featurelake.plans.risk import overdue_risk
 from featurelake.plans.risk_bins import overdue_risk_bins
@@ -481,6 +482,13 @@ def overdue_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overdue_risk(gold, loan_snapshot_rollup(spark, tables_dir), FIT_CUTOFF)
 
 
+def loan_default_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loan with the features known before it started and whether its sixth payment was overdue."""
+    silver = _stored_silver(spark, tables_dir)
+    model = fit_gold_model(silver, exact=True, fit_rows=silver.where(F.col(DATE) < F.lit(FIT_CUTOFF).cast("date")))
+    return default_training_set(silver, model, _source(spark, tables_dir, "loan_daily"))
+
+
 def monotone_risk_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bins of steadily rising or falling overdue risk for every numeric gold feature."""
     gold = _stored_gold(spark, tables_dir, exact=True, fit_before=FIT_CUTOFF, point_in_time=True)

@@ -693,6 +693,38 @@ LEFT JOIN (SELECT h, state, sum(loans) AS loans FROM ahead GROUP BY ALL) e ON e.
 LEFT JOIN actual ON actual.h = c.h AND actual.state = c.state"""
 
 
+_BEFORE_CUTOFF = "snapshot_date < DATE '2024-07-01'"
+_LOAN_GOLD = _gold_select("scored").replace("SELECT Customer_ID", "SELECT loan_id, Customer_ID", 1)
+LOAN_DEFAULT_TRAINING_SET_SQL = f"""WITH {SILVER_CTE},
+{_stats_cte('silver', _BEFORE_CUTOFF)},
+bucketed AS (SELECT *, {_bucket('Credit_History_Age')} AS hist_bucket FROM silver),
+{_vocabulary_cte('bucketed', _BEFORE_CUTOFF)},
+loans AS (
+  SELECT Customer_ID, loan_id, min({parsed_date('loan_start_date')}) AS loan_start_date
+  FROM loan_daily GROUP BY ALL HAVING min({parsed_date('loan_start_date')}) IS NOT NULL),
+outcomes AS (
+  SELECT Customer_ID, loan_id, (max(overdue_amt) > 0)::INTEGER AS outcome FROM (
+    SELECT * FROM loan_daily WHERE installment_num = 6
+    QUALIFY ingested_at = max(ingested_at) OVER (PARTITION BY Customer_ID, loan_id)) GROUP BY ALL),
+seen AS (
+  SELECT l.*, max(s.snapshot_date) AS snapshot_date
+  FROM loans l JOIN silver s ON s.Customer_ID = l.Customer_ID AND s.snapshot_date < l.loan_start_date GROUP BY ALL),
+known AS (
+  SELECT t.Customer_ID, t.loan_id, t.snapshot_date, min(g.snapshot_date) AS known_first,
+         sum(g.loan_amt) FILTER (WHERE g.snapshot_date = t.snapshot_date) AS known_amt,
+         sum(g.overdue_amt) FILTER (WHERE g.snapshot_date = t.snapshot_date) AS known_overdue
+  FROM seen t LEFT JOIN ledger g ON g.Customer_ID = t.Customer_ID
+   AND epoch_us(g.ingested_at) <= epoch_us(t.loan_start_date::TIMESTAMP)
+  GROUP BY ALL),
+scored AS (
+  SELECT b.* REPLACE (known_amt AS total_loan_amount, known_overdue AS total_overdue_amt,
+                      known_first AS first_loan_date), k.loan_id
+  FROM known k JOIN bucketed b ON b.Customer_ID = k.Customer_ID AND b.snapshot_date = k.snapshot_date),
+gold AS ({_LOAN_GOLD})
+SELECT loan_id, Customer_ID, loan_start_date, gold.* EXCLUDE (loan_id, Customer_ID), outcome
+FROM loans LEFT JOIN gold USING (Customer_ID, loan_id) LEFT JOIN outcomes USING (Customer_ID, loan_id)"""
+
+
 def reference_sql(name: str) -> str | None:
     """The SQL kept for query ``name``, or None when its result is not fixed."""
     return globals().get(f"{name.upper()}_SQL")

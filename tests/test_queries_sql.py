@@ -57,6 +57,7 @@ QUERIES = {
     "trailing_overdue_features": q.trailing_overdue_features,
     "time_to_first_overdue": q.time_to_first_overdue,
     "delinquency_forecast": q.delinquency_forecast,
+    "loan_default_training_set": q.loan_default_training_set,
 }
 
 
@@ -75,7 +76,8 @@ def test_query_matches_reference_sql(spark, tables_dir, name):
                                   "duplicate_row_report", "orphan_source_keys",
                                   "loan_vintage_curves", "scoring_time_skew", "gold_model_drift",
                                   "ledger_as_known", "trailing_overdue_features",
-                                  "time_to_first_overdue", "delinquency_forecast"])
+                                  "time_to_first_overdue", "delinquency_forecast",
+                                  "loan_default_training_set"])
 def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     if not os.path.exists(f"{odd}/feature_attributes.parquet"):
