@@ -23,7 +23,9 @@ def comparison_cells(rows: DataFrame, keys: Sequence[str], member_cols: Sequence
     """
     sizes = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
              .select(*keys, F.ceil(F.col("_rows") / part_rows).cast("int").alias("_parts")))
-    dealt = (rows.join(sizes, list(keys))
+    # There are about as many groups as rows, which Spark doesn't foresee where rows were
+    # exploded: without the hint it may collect all sizes in the driver to broadcast them.
+    dealt = (rows.join(sizes.hint("merge"), list(keys))
              .withColumn("part", F.pmod(F.xxhash64(id_col), F.col("_parts")).cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))))
     low, high = F.least("part", "_other"), F.greatest("part", "_other")

@@ -5,6 +5,7 @@ import pytest
 import xxhash
 
 from featurelake.llm import embeddings, neighbours, simhash
+from featurelake.llm.groups import comparison_cells
 from featurelake.operators.components import connected_components
 
 DOCS = "doc_id long, text string, component_id string"
@@ -161,3 +162,11 @@ def test_copies_and_repeated_ids_among_neighbours(spark):
     assert [got[299, k] for k in (1, 2, 3)] == [[(0, 1.0)], [(1, 1.0)], [(2, 1.0)]]
     assert {v for v, _ in got[400, 1]} == {0} and len(got[400, 1]) == 2
     assert (401, 1) not in got
+
+
+def test_group_sizes_are_not_collected_for_a_broadcast(spark):
+    """Exploded rows look small to Spark; their groups are as many as the rows."""
+    rows = spark.range(100).selectExpr("id", "explode(sequence(0, 30)) AS place")
+    cells = comparison_cells(rows, ["place"], [], "id", part_rows=40)
+    assert "Broadcast" not in cells._jdf.queryExecution().executedPlan().toString()
+    assert cells.count() == 31 * 6
