@@ -67,6 +67,16 @@ def test_rollup_and_first_loan_streams(spark, tmp_path):
     _same(read_first_loan(spark, str(tmp_path / "first")), first_loan_dates(batch_rollup))
 
 
+def test_ledger_streams_keep_no_running_state(spark, tmp_path):
+    incoming = str(tmp_path / "in")
+    spark.createDataFrame(_ledger_rows(), LOAN_DAILY_SCHEMA).write.parquet(incoming)
+    for start in (start_rollup_stream, start_first_loan_stream):
+        stream = spark.readStream.schema(LOAN_DAILY_SCHEMA).parquet(incoming)
+        query = start(stream, str(tmp_path / start.__name__), str(tmp_path / f"{start.__name__}-checkpoint"))
+        query.awaitTermination()
+        assert query.recentProgress and not any(p["stateOperators"] for p in query.recentProgress)
+
+
 def test_merged_generations_read_alike(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "MERGE_EVERY", 2)
     path = str(tmp_path / "table")
