@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from featurelake.functions import flag
 from featurelake.plans.lending import DATE, ENTITY, KEYS
+from featurelake.sources.io import read_table, write_table
 from featurelake.sources.schemas import GOLD_COLUMNS
+from featurelake.sources.storage import fresh_location
 
 FEATURES = [c for c in GOLD_COLUMNS if c not in KEYS]
 
@@ -47,6 +49,10 @@ def overdue_risk(gold: DataFrame, rollup: DataFrame, cutoff: str, trees: int = 3
     filled = [F.coalesce(as_number(c), F.lit(-1.0)).alias(c) for c in FEATURES]
     rows = with_next_month(gold, rollup).select(
         *KEYS, "next_date", "outcome", F.col("has_overdue").alias("overdue_now"), *filled)
+    # Training goes over the rows several times; stored, they are joined and shuffled once.
+    path = fresh_location(gold.sparkSession, "overdue-risk")
+    write_table(rows, path)
+    rows = read_table(gold.sparkSession, path)
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     known = rows.where(may_learn_from(cut))
     n, overdue = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("outcome"), F.lit(0))).first()

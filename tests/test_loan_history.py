@@ -136,5 +136,8 @@ def test_risk_takes_features_that_are_not_numbers_as_missing(spark):
           for f in GOLD_SCHEMA if f.name not in ("Customer_ID", "snapshot_date"))).select(*names)
     rollup = rows.select("Customer_ID", F.add_months("snapshot_date", 1).alias("snapshot_date"),
                          (F.length("Customer_ID") - 2).cast("double").alias("total_overdue_amt"))
-    risks = [r.risk for r in overdue_risk(rows, rollup, "2024-07-01", trees=3).collect()]
+    scored = overdue_risk(rows, rollup, "2024-07-01", trees=3)
+    # Joined once and stored, not again for every pass over the rows.
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
+    risks = [r.risk for r in scored.collect()]
     assert len(risks) == 10 and all(0 <= r <= 1 for r in risks)
