@@ -71,3 +71,14 @@ def test_each_absence_raises_one_alert_across_restarts(spark, tmp_path):
         ("leaves", d(2024, 2, 1), d(2024, 1, 31)), ("returns", d(2024, 2, 1), d(2024, 1, 2)),
         ("returns", d(2024, 5, 1), d(2024, 4, 8))]
     assert found == [0, 0, 2, 2, 2, 3]
+
+
+def test_alerts_keep_no_state_of_single_customers_in_spark(spark, tmp_path):
+    schema = "Customer_ID string, snapshot_date string"
+    rows = [(f"C{k}", f"2024-0{m}-01") for k in range(40) for m in (1, 2, 3) if m == 1 or k % m]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/in")
+    stream = start_snapshot_alerts(spark.readStream.schema(schema).parquet(f"{tmp_path}/in"),
+                                   f"{tmp_path}/alerts", f"{tmp_path}/state")
+    stream.awaitTermination()
+    assert not any(p["stateOperators"] for p in stream.recentProgress)
+    assert read_snapshot_alerts(spark, f"{tmp_path}/alerts").count() == 20
