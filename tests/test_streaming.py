@@ -100,6 +100,18 @@ def test_merged_generations_read_alike(spark, tmp_path, monkeypatch):
     assert {r.v for r in before.collect()} == {20, 21}
 
 
+def test_latest_rows_are_found_without_sorting_them(spark, tmp_path):
+    path, schema = str(tmp_path / "table"), "k string, v int, part int"
+    plans = []
+    for batch, rows in enumerate(([(None, 1, 1), ("a", 1, 1)], [(None, 2, 1)])):
+        df = spark.createDataFrame(rows, schema)
+        sinks.write_generation(df, path, batch, "part")
+        latest = sinks.read_latest(spark, path, df.schema, ["k"])
+        plans.append(latest._jdf.queryExecution().executedPlan().toString())
+    assert "Exchange" not in plans[0] and "Sort" not in plans[1]
+    assert {(r.k, r.v) for r in latest.collect()} == {(None, 2), ("a", 1)}
+
+
 def test_clickstream_landing_keeps_each_row_once(spark, tmp_path):
     base = [("CUS_0xa", *([1] * 20), "2023-01-01"), ("CUS_0xa", *([2] * 20), "2023-01-01"),
             ("CUS_0xb", *([None] * 20), "2023-02-01"), ("CUS_0xc", *([0] * 20), "01/01/2023")]
