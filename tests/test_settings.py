@@ -1,9 +1,10 @@
-"""Jobs over wide tables: their settings end with them."""
+"""Jobs over wide tables: their settings end with them, and their tasks don't grow with the tables."""
 
 from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
+from featurelake.plans.jobs import clean_and_join
 from featurelake.sources.schemas import SOURCE_SCHEMAS
 from featurelake.sources.settings import WIDE_TABLE_SETTINGS, wide_table_settings
 from featurelake.streaming import incremental
@@ -44,6 +45,20 @@ def test_settings_end_with_the_job_and_leave_the_users_own(spark):
     assert all(spark.conf.get(key, None) is None for key in WIDE_TABLE_SETTINGS)
 
 
+def test_silver_is_written_by_more_tasks_than_few_shuffle_partitions(spark, tmp_path):
+    paths = {source: str(tmp_path / source) for source in SOURCE_SCHEMAS}
+    for source, path in paths.items():
+        rows_of(spark, source, 2000).write.parquet(path)
+    silver = str(tmp_path / "silver")
+    with session(spark, shuffle__partitions="1", autoBroadcastJoinThreshold="-1",
+                 adaptive__advisoryPartitionSizeInBytes="20k",
+                 adaptive__coalescePartitions__minPartitionSize="1k"):
+        clean_and_join(spark, paths, silver)
+    stored = spark.read.parquet(silver)
+    assert stored.count() == 2000
+    assert len(stored.inputFiles()) > 4
+
+
 def test_silver_is_refreshed_without_code_too_long_to_compile(spark, tmp_path, monkeypatch):
     incoming = {source: str(tmp_path / source) for source in SOURCE_SCHEMAS}
     for source, path in incoming.items():
